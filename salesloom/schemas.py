@@ -47,7 +47,7 @@ def _struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-def _nested(*fields: tuple[str, T.DataType]) -> T.StructType:
+def nested_struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
@@ -110,36 +110,36 @@ DAILY_SALES_SCHEMA = _struct(
 
 # Item payloads. Every numeric field is read as double so that counters sent
 # as "3.0" survive parsing; conversions to int and decimal happen afterwards.
-COURSE_ITEM = _nested(
+COURSE_ITEM = nested_struct(
     ("_id", _S), ("uniquename", _S), ("title", _S), ("status", _S), ("type", _S),
     ("price", _D), ("preOrderedPrice", _D), ("averageRating", _D), ("numRating", _D),
-    ("owner", _nested(("name", _S), ("_id", _S))), ("numSoldTickets", _D),
+    ("owner", nested_struct(("name", _S), ("_id", _S))), ("numSoldTickets", _D),
     ("bookmarkCount", _D), ("metaDescription", _S),
-    ("coverImage", _nested(("url", _S), ("width", _D))), ("incubateTime", _S),
+    ("coverImage", nested_struct(("url", _S), ("width", _D))), ("incubateTime", _S),
     ("publishTime", _S), ("totalVideoLengthInSeconds", _D))
 
-ARTICLE_ITEM = _nested(
+ARTICLE_ITEM = nested_struct(
     ("_id", _S), ("type", _S), ("title", _S),
-    ("group", _nested(("title", _S), ("uniquename", _S),
-                      ("subGroup", _nested(("title", _S), ("uniquename", _S))))),
-    ("productTags", T.ArrayType(_nested(("_id", _S), ("name", _S)))),
-    ("creator", _nested(("name", _S))), ("viewCount", _D), ("clapTotal", _D),
-    ("previewDescription", _S), ("coverImage", _nested(("url", _S))),
+    ("group", nested_struct(("title", _S), ("uniquename", _S),
+                      ("subGroup", nested_struct(("title", _S), ("uniquename", _S))))),
+    ("productTags", T.ArrayType(nested_struct(("_id", _S), ("name", _S)))),
+    ("creator", nested_struct(("name", _S))), ("viewCount", _D), ("clapTotal", _D),
+    ("previewDescription", _S), ("coverImage", nested_struct(("url", _S))),
     ("createdAt", _S), ("updatedAt", _S), ("publishedAt", _S))
 
-PAGE_METADATA = _nested(("limit", _D), ("count", _D), ("offset", _D))
+PAGE_METADATA = nested_struct(("limit", _D), ("count", _D), ("offset", _D))
 
-PAGE_ENVELOPE = _nested(
+PAGE_ENVELOPE = nested_struct(
     ("_metadata", PAGE_METADATA),
-    ("data", _nested(
-        ("courseData", _nested(("products", T.ArrayType(COURSE_ITEM)))),
-        ("articleData", _nested(("products", T.ArrayType(ARTICLE_ITEM)))))))
+    ("data", nested_struct(
+        ("courseData", nested_struct(("products", T.ArrayType(COURSE_ITEM)))),
+        ("articleData", nested_struct(("products", T.ArrayType(ARTICLE_ITEM)))))))
 
-PROBE_ENVELOPE = _nested(("_metadata", PAGE_METADATA))
+PROBE_ENVELOPE = nested_struct(("_metadata", PAGE_METADATA))
 
-SERIES_RECORD = _nested(
+SERIES_RECORD = nested_struct(
     ("date", _S), ("data_id", _S), ("open", _D), ("max", _D), ("min", _D), ("close", _D),
     ("volume", _D))
 
-SERIES_ENVELOPE = _nested(("msg", _S), ("status", T.LongType()),
+SERIES_ENVELOPE = nested_struct(("msg", _S), ("status", T.LongType()),
                           ("data", T.ArrayType(SERIES_RECORD)))
