@@ -112,7 +112,8 @@ def latest_snapshot(snapshots: DataFrame, day: dt.date) -> DataFrame:
         & (F.col("captured_at") < F.lit(dt.datetime.combine(day + dt.timedelta(days=1),
                                                             dt.time()))))
     latest = on_day.groupBy("course_id").agg(F.max("captured_at").alias("captured_at"))
-    return on_day.join(latest, ["course_id", "captured_at"], "left_semi")
+    return on_day.join(latest, ["course_id", "captured_at"], "left_semi") \
+        .select("id", "course_id", "price", "sold_num", "captured_at", "uploaded_at")
 
 
 def latest_capture_per_course(snapshots: DataFrame) -> DataFrame:
