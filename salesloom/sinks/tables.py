@@ -75,19 +75,22 @@ class Warehouse:
     def overwrite(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
         """Replace ``table`` with ``df``'s rows, staged first; returns the row count."""
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-        writer = df.write.mode("errorifexists").format("parquet")
+        writer = _balanced(df, partition_by).write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(staging))
         self.drop(table)
         self.spark.sql(f"ALTER TABLE {self.qualified(staging)} RENAME TO {self.qualified(table)}")
+        if partition_by:
+            # The rename moves the files; partition locations are found again.
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
         rows = self.read(table).count()
         log.info("replaced %s with %d rows", self.qualified(table), rows)
         return rows
 
     def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
         """Append rows without deduplication, creating the table if absent."""
-        writer = df.write.mode("append").format("parquet")
+        writer = _balanced(df, partition_by).write.mode("append").format("parquet")
         if partition_by and not self.exists(table):
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table))
@@ -124,6 +127,16 @@ class Warehouse:
         return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
 
 
+def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Before a partitioned write, rebalance on the partition columns.
+
+    Adaptive execution then merges small partitions and splits large ones,
+    so each storage partition gets a few well-sized files instead of one file
+    per task, and one large day never lands whole in a single task.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def upsert_rows(target: DataFrame | None, batch: DataFrame, key: str, order_by: list[str],
                 columns: list[str]) -> DataFrame:
     """Current state after an upsert: the last batch row per key wins whole.
