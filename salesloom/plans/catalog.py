@@ -173,3 +173,40 @@ def scheduled_crawl_refresh(spark: SparkSession, tables_dir: str, base_url: str
     rows = store.materialize_view("course_sales_daily", "course_sales_daily")
     log.info("daily table rebuilt: %d rows", rows)
     return store.read("course_sales_daily")
+
+
+def latest_run_items(pages: DataFrame, base_url: str) -> DataFrame:
+    """Raw extract rows of the latest crawl with a good page, per (kind, category).
+
+    The latest run is chosen on the page keys alone (greatest captured_at,
+    then run_id); only that run's bodies are parsed.
+    """
+    good = src.good_pages(pages)
+    latest = good.groupBy("kind", "category").agg(
+        F.max_by("run_id", F.struct("captured_at", "run_id")).alias("run_id"))
+    chosen = src.once_per_page(good.join(latest, ["kind", "category", "run_id"], "left_semi"))
+    courses = src.explode_items(chosen, "course").select(
+        "kind", "category", "page", "position", F.col("item._id").alias("id"),
+        F.col("item.title").alias("title"),
+        norm.entity_link(base_url, "/courses/", F.col("item._id")).alias("link"),
+        F.col("item.publishTime").alias("time_text"), F.lit(None).cast("string").alias("tags"))
+    articles = src.explode_items(chosen, "article").select(
+        "kind", "category", "page", "position", F.col("item._id").alias("id"),
+        F.col("item.title").alias("title"),
+        norm.entity_link(base_url, "/contents/articles/", F.col("item._id")).alias("link"),
+        F.col("item.publishedAt").alias("time_text"),
+        F.when(F.col("item.productTags").isNotNull(), F.to_json("item.productTags"))
+        .alias("tags"))
+    return courses.unionByName(articles)
+
+
+def export_raw_catalog_csv(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL,
+                           export_path: str | None = None) -> DataFrame:
+    """Write the latest crawl of each kind and category as one CSV per kind and category."""
+    from salesloom.session import work_path
+    from salesloom.sinks import csv as csvio
+    load = tables(spark, tables_dir)
+    rows = latest_run_items(load("api_pages"), base_url)
+    path = export_path or work_path(spark, "raw-catalog-csv")
+    csvio.write_csv(rows, path, partition_by=["kind", "category"], one_file_per_key=True)
+    return rows
