@@ -47,3 +47,33 @@ def assign_ordinals(df: DataFrame, order_by: list[str | Column], out: str,
             .withColumn(out, (start_col + F.col("_ord_offset") + F.col("_ord_local") + 1)
                         .cast("long"))
             .drop("_ord_pid", "_ord_local", "_ord_offset"))
+
+
+def weighted_prefix(df: DataFrame, order_by: list[str | Column], weight: str, out: str,
+                    partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = running total of ``weight`` in ``order_by`` order, inclusive.
+
+    Same layout as ``assign_ordinals``: range partitions, a checkpoint, and
+    per-partition totals from a table with one row per partition. Rows with
+    equal order keys must be distinct rows (for instance one row per value
+    with its count), so that no key concentrates in one partition.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = (df.repartitionByRange(max(n, 1), *order_cols)
+              .sortWithinPartitions(*order_cols)
+              .checkpoint(eager=True)
+              .withColumn("_wp_pid", F.spark_partition_id())
+              .withColumn("_wp_seq", F.monotonically_increasing_id()))
+    totals = ranged.groupBy("_wp_pid").agg(F.sum(weight).alias("_wp_total"))
+    before = Window.orderBy("_wp_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_wp_pid",
+                            F.coalesce(F.sum("_wp_total").over(before), F.lit(0))
+                            .alias("_wp_offset"))
+    within = Window.partitionBy("_wp_pid").orderBy("_wp_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (ranged.join(F.broadcast(offsets), "_wp_pid")
+            .withColumn(out, F.col("_wp_offset") + F.sum(weight).over(within))
+            .drop("_wp_pid", "_wp_seq", "_wp_offset"))

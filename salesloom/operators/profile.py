@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesloom.functions.columns import is_missing, nan_to_null
-from salesloom.functions.ordinals import assign_ordinals
+from salesloom.functions.ordinals import weighted_prefix
 
 
 def table_shapes(frames: dict[str, DataFrame]) -> DataFrame:
@@ -56,30 +56,38 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]
                     ) -> dict[str, dict[float, float | None]]:
     """Quantiles by linear interpolation between order statistics (position p × (n − 1)).
 
-    The present values of all columns are sorted together, keyed by column,
-    with distributed dense ordinals; only the order statistics around each
-    wanted position come back to the driver.
+    Present values are first counted per distinct value (a partial
+    aggregation, so a value repeated across much of the table collapses
+    before the shuffle); running totals of those counts, computed with
+    distributed prefix sums, locate each wanted order statistic. Only the
+    few values around each position come back to the driver.
     """
     values = reduce(DataFrame.unionByName, [
         df.select(F.lit(c).alias("c"), nan_to_null(c).alias("v")) for c in columns
     ]).filter(F.col("v").isNotNull())
-    counts = {r["c"]: r["n"] for r in values.groupBy("c").agg(F.count(F.lit(1)).alias("n"))
-              .collect()}
+    counted = values.groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
+    ranked = weighted_prefix(counted, [F.col("c"), F.col("v")], "w", "cum")
+    totals = {r["c"]: r["n"] for r in counted.groupBy("c").agg(F.sum("w").alias("n")).collect()}
     offsets, running = {}, 0
-    for c in sorted(counts):
+    for c in sorted(totals):
         offsets[c] = running
-        running += counts[c]
-    wanted = []
-    for c, n in counts.items():
+        running += totals[c]
+    wanted = set()
+    for c, n in totals.items():
         for p in probs:
             lo = int(p * (n - 1))
-            wanted += [offsets[c] + lo, offsets[c] + min(lo + 1, n - 1)]
-    ranked = assign_ordinals(values, [F.col("c"), F.col("v")], "_k", start=-1)
-    picked = {r["_k"]: r["v"] for r in ranked.filter(F.col("_k").isin(sorted(set(wanted))))
-              .select("_k", "v").collect()}
+            wanted.update({offsets[c] + lo, offsets[c] + min(lo + 1, n - 1)})
+    # A 0-based global position k falls in the value whose range [cum - w, cum) holds it.
+    hits = ranked.filter(F.exists(F.array(*[F.lit(k) for k in sorted(wanted)]),
+                                  lambda k: (k >= F.col("cum") - F.col("w")) & (k < F.col("cum"))))
+    spans = [(r["cum"] - r["w"], r["cum"], r["v"]) for r in hits.select("cum", "w", "v").collect()]
+
+    def at(k: int) -> float:
+        return next(v for lo, hi, v in spans if lo <= k < hi)
+
     out: dict[str, dict[float, float | None]] = {}
     for c in columns:
-        n = counts.get(c, 0)
+        n = totals.get(c, 0)
         out[c] = {}
         for p in probs:
             if n == 0:
@@ -88,7 +96,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probs: list[float]
             pos = p * (n - 1)
             lo = int(pos)
             hi = min(lo + 1, n - 1)
-            a, b = picked[offsets[c] + lo], picked[offsets[c] + hi]
+            a, b = at(offsets[c] + lo), at(offsets[c] + hi)
             out[c][p] = a + (b - a) * (pos - lo)
     return out
 

@@ -279,7 +279,11 @@ def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     orders = _orders(load)
     order = clean.sheet_order(orders, [nan_as_null("quantity").desc_nulls_last(),
                                        F.col("order_no").asc_nulls_last()])
-    ranked = assign_ordinals(orders, order, "rank")
+    # Identical rows are interchangeable; their storage position breaks the tie
+    # so that many copies of one row still spread over the range partitions.
+    stored = load(ORDERS).select(*ORDER_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+                                 F.col("_metadata.row_index").alias("_row"))
+    ranked = assign_ordinals(stored, order + [F.col("_file"), F.col("_row")], "rank")
     return ranked.select("rank", *ORDER_COLUMNS)
 
 
