@@ -28,6 +28,12 @@ def orphan_snapshots(snapshots: DataFrame, courses: DataFrame) -> DataFrame:
                            "left_anti")
 
 
+def foreign_key_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
+    """Child rows whose non-NULL foreign key matches no parent key."""
+    keys = parent.select(F.col(pk).alias(fk)).filter(F.col(fk).isNotNull())
+    return child.filter(F.col(fk).isNotNull()).join(keys, fk, "left_anti")
+
+
 def snapshots_with_course(daily: DataFrame, courses: DataFrame) -> DataFrame:
     """Daily rows with the course's title, category, owner and publish time."""
     dim = courses.select(F.col("id").alias("course_id"), "title", "category", "owner_name",

@@ -121,6 +121,21 @@ class Warehouse:
         """Replace ``table`` with the rows of ``view`` (staged); returns the row count."""
         return self.overwrite(table, self.spark.table(self.view_name(view)), partition_by)
 
+    def query(self, text: str, args: dict | None = None) -> DataFrame:
+        """Run Spark SQL with this namespace as the default for unqualified names.
+
+        ``args`` binds named parameters (``:name``) safely. The session's
+        current namespace is restored afterwards.
+        """
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.namespace)
+        try:
+            df = self.spark.sql(text, args or {})
+            df.schema  # resolve names while this namespace is current
+            return df
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
+
     def table_columns(self, table: str) -> list[tuple[int, str, str]]:
         """(1-based position, column name, type) of a stored table."""
         fields = self.read(table).schema.fields
