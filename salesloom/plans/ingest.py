@@ -19,7 +19,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from salesloom.functions.columns import utc_date
@@ -58,8 +58,7 @@ def landed_items(pages: DataFrame, kind: str) -> DataFrame:
 
 def _report_rejects(store: Warehouse, pages: DataFrame, kind: str) -> int:
     rejected = rejected_pages(pages, kind)
-    store.append(f"rejected_{kind}_pages", rejected)
-    n = store.read(f"rejected_{kind}_pages").count()
+    n = store.append(f"rejected_{kind}_pages", rejected)
     log.info("%s: %d non-200 pages skipped", kind, n)
     return n
 
@@ -69,8 +68,7 @@ def upsert_dimension(store: Warehouse, table: str, spec: TableSpec, rows: DataFr
     """Quarantine rule breakers, then upsert the rest into ``table`` (staged)."""
     checked = rows.withColumn("failed", rule_violations(rules))
     bad = checked.filter(F.size("failed") > 0)
-    store.append(f"quarantine_{table}", bad)
-    quarantined = store.read(f"quarantine_{table}").count()
+    quarantined = store.append(f"quarantine_{table}", bad)
     good = checked.filter(F.size("failed") == 0).drop("failed")
     current = store.read(table) if store.exists(table) else None
     merged = upsert_rows(current, good, "id", [f"_{c}" for c in ITEM_ORDER], spec.columns)
@@ -98,8 +96,10 @@ def append_snapshots(store: Warehouse, snapshots: DataFrame, as_of: dt.datetime,
             f"CREATE TABLE {store.qualified(table)} ({SNAPSHOTS.ddl()}, "
             "`captured_date` date, `load_id` string) USING parquet "
             "PARTITIONED BY (captured_date, load_id)")
-    out.write.insertInto(store.qualified(table), overwrite=True)
-    n = store.read(table).filter(F.col("load_id") == run).count()
+    seen = Observation()
+    counted = out.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.insertInto(store.qualified(table), overwrite=True)
+    n = int(seen.get["rows"])
     log.info("appended %d snapshots under load %s", n, run)
     return n
 

@@ -13,7 +13,7 @@ import logging
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salesloom.functions.ordinals import assign_ordinals
@@ -73,9 +73,14 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def overwrite(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
-        """Replace ``table`` with ``df``'s rows, staged first; returns the row count."""
+        """Replace ``table`` with ``df``'s rows, staged first; returns the row count.
+
+        The count is observed while the staging table is written, so reporting
+        it costs no second scan.
+        """
         staging = f"{table}__staging_{uuid.uuid4().hex[:8]}"
-        writer = _balanced(df, partition_by).write.mode("errorifexists").format("parquet")
+        counted, seen = _counting(df)
+        writer = _balanced(counted, partition_by).write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(staging))
@@ -84,16 +89,21 @@ class Warehouse:
         if partition_by:
             # The rename moves the files; partition locations are found again.
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-        rows = self.read(table).count()
+        rows = int(seen.get["rows"])
         log.info("replaced %s with %d rows", self.qualified(table), rows)
         return rows
 
-    def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> None:
-        """Append rows without deduplication, creating the table if absent."""
-        writer = _balanced(df, partition_by).write.mode("append").format("parquet")
+    def append(self, table: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> int:
+        """Append rows without deduplication, creating the table if absent.
+
+        Returns the number of rows appended (observed during the write).
+        """
+        counted, seen = _counting(df)
+        writer = _balanced(counted, partition_by).write.mode("append").format("parquet")
         if partition_by and not self.exists(table):
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table))
+        return int(seen.get["rows"])
 
     def write_guarded(self, table: str, df: DataFrame, mode: str) -> None:
         """``if_absent``: only when the table does not exist.
@@ -142,6 +152,12 @@ class Warehouse:
         return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
 
 
+def _counting(df: DataFrame) -> tuple[DataFrame, Observation]:
+    """``df`` with an observed row count, read after the action that runs it."""
+    seen = Observation()
+    return df.observe(seen, F.count(F.lit(1)).alias("rows")), seen
+
+
 def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     """Before a partitioned write, rebalance on the partition columns.
 
