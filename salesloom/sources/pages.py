@@ -71,9 +71,22 @@ ID_ENVELOPE = nested_struct(("data", nested_struct(("courseData", nested_struct(
                                        ("articleData", nested_struct(("products", _ID_ITEM))))))
 
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Pages spread over every core when the scan yields fewer splits than cores.
+
+    Parsing bodies is the expensive step. A large landing area already splits
+    into many tasks and is left alone; a small one (a single row group, say)
+    would otherwise parse in one task.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def parsed(pages: DataFrame, schema: T.StructType = PAGE_ENVELOPE) -> DataFrame:
     """Pages with ``envelope``, the body parsed under the declared page schema."""
-    return pages.withColumn("envelope", F.from_json("body", schema))
+    return spread(pages).withColumn("envelope", F.from_json("body", schema))
 
 
 def products(envelope: Column, kind: str) -> Column:
