@@ -167,6 +167,28 @@ SELECT {_COURSE_COLUMNS} FROM w
 """
 
 
+def _as_text_sql(column: str, data_type) -> str:
+    if data_type.simpleString() == "timestamp":
+        return f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S')"
+    return f"CAST({column} AS VARCHAR)"
+
+
+_CHANGED = [f for f in COURSES.schema.fields if f.name not in ("id", "uploaded_at")]
+
+# Columns the batch's last row per existing id changes, with old and new values as text.
+COURSE_UPDATE_CHANGES_SQL = """
+WITH w AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS rn
+             FROM course_updates WHERE id IS NOT NULL) WHERE rn = 1),
+p AS (SELECT w.*, """ + ", ".join(f"c.{f.name} AS old_{f.name}" for f in _CHANGED) + """
+      FROM w JOIN courses c ON c.id = w.id)
+""" + "\nUNION ALL\n".join(
+    f"SELECT id, '{f.name}' AS column_name, {_as_text_sql('old_' + f.name, f.dataType)} AS old_value, "
+    f"{_as_text_sql(f.name, f.dataType)} AS new_value FROM p "
+    f"WHERE old_{f.name} IS DISTINCT FROM {f.name}"
+    for f in _CHANGED)
+
+
 def latest_snapshot(spark: SparkSession, tables_dir: str,
                     day: dt.date = DEFAULT_TODAY) -> DataFrame:
     """Each course's latest snapshot on ``day``, keeping every tied row."""

@@ -32,7 +32,6 @@ from salesloom.sources.pages import explode_items, good_pages, once_per_page, re
 log = logging.getLogger(__name__)
 
 FACT_COLUMNS = SNAPSHOTS.columns
-FACT_PARTITIONS = ("captured_date", "load_id")
 
 # Article items are rejected only for a missing or over-long id.
 ARTICLE_KEY_RULES = dataclasses.replace(ARTICLES, max_lengths={"id": 50})
@@ -63,11 +62,22 @@ def _report_rejects(store: Warehouse, pages: DataFrame, kind: str) -> int:
     return n
 
 
+class RejectedItems(ValueError):
+    """Strict ingestion found items that break the table's rules; nothing was written."""
+
+
 def upsert_dimension(store: Warehouse, table: str, spec: TableSpec, rows: DataFrame,
-                     rules: TableSpec) -> tuple[int, int]:
-    """Quarantine rule breakers, then upsert the rest into ``table`` (staged)."""
+                     rules: TableSpec, strict: bool = False) -> tuple[int, int]:
+    """Quarantine rule breakers, then upsert the rest into ``table`` (staged).
+
+    With ``strict``, any rule breaker stops the job before anything is written.
+    """
     checked = rows.withColumn("failed", rule_violations(rules))
     bad = checked.filter(F.size("failed") > 0)
+    if strict:
+        sample = bad.select("id", "failed").limit(5).collect()
+        if sample:
+            raise RejectedItems(f"{table}: items break declared rules, e.g. {sample}")
     quarantined = store.append(f"quarantine_{table}", bad)
     good = checked.filter(F.size("failed") == 0).drop("failed")
     current = store.read(table) if store.exists(table) else None
@@ -105,13 +115,15 @@ def append_snapshots(store: Warehouse, snapshots: DataFrame, as_of: dt.datetime,
 
 
 def ingest_courses(store: Warehouse, pages: DataFrame, base_url: str, as_of: dt.datetime,
-                   base_max_id: int = 0, with_snapshots: bool = True) -> IngestResult:
+                   base_max_id: int = 0, with_snapshots: bool = True,
+                   strict: bool = False) -> IngestResult:
     """Course pages to the course dimension and (optionally) the snapshot fact."""
     rejected = _report_rejects(store, pages, "course")
     items = landed_items(pages, "course").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = course_rows(items, base_url, as_of, keep=tuple(ITEM_ORDER))
-        dim_rows, quarantined = upsert_dimension(store, "courses", COURSES, rows, COURSES)
+        dim_rows, quarantined = upsert_dimension(store, "courses", COURSES, rows, COURSES,
+                                                 strict)
         appended = append_snapshots(store, snapshot_rows(items, as_of), as_of, base_max_id) \
             if with_snapshots else 0
     finally:

@@ -34,7 +34,6 @@ _SIMPLE = {
     "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
     "double": T.DoubleType(), "timestamp": T.TimestampType(), "date": T.DateType(),
     "boolean": T.BooleanType(), "decimal(10,2)": T.DecimalType(10, 2),
-    "decimal(21,2)": T.DecimalType(21, 2),
 }
 
 
@@ -102,12 +101,6 @@ SNAPSHOTS = TableSpec(
     partition_by=("captured_date",),
 )
 
-TABLE_SPECS = {spec.name: spec for spec in (COURSES, ARTICLES, SNAPSHOTS)}
-
-DAILY_SALES_SCHEMA = _struct(
-    "course_id string, captured_date date, price decimal(10,2), sold_num int, "
-    "revenue decimal(21,2)")
-
 # Item payloads. Every numeric field is read as double so that counters sent
 # as "3.0" survive parsing; conversions to int and decimal happen afterwards.
 COURSE_ITEM = nested_struct(

@@ -145,3 +145,20 @@ def test_jdbc_round_trip_and_ranges(spark):
     assert back.rdd.getNumPartitions() == 4
     assert sorted(r.id for r in back.select("id").collect()) == \
         sorted(r.id for r in fact.select("id").collect())
+
+
+def test_strict_ingest_refuses_before_writing(spark):
+    from salesloom.plans import ingest
+    # A made-up landed page for the test whose only item has an over-long id.
+    body = ('{"data":{"courseData":{"products":[{"_id":"' + "x" * 60 +
+            '","title":"t","price":10,"numSoldTickets":1}]}}}')
+    pages = spark.createDataFrame(
+        [(1, 1, "course", "art", 1, 200, body, T0, T0, T0)],
+        "page_id long, run_id long, kind string, category string, page int, status_code int, "
+        "body string, captured_at timestamp, fetched_at timestamp, landed_at timestamp")
+    store = Warehouse.fresh(spark, "t_strict")
+    with pytest.raises(ingest.RejectedItems):
+        ingest.ingest_courses(store, pages, "https://example.test", T0, strict=True)
+    assert not store.exists("courses") and not store.exists("course_snapshots")
+    result = ingest.ingest_courses(store, pages, "https://example.test", T0)
+    assert result.quarantined_items == 1 and result.dimension_rows == 0
