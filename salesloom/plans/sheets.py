@@ -374,3 +374,32 @@ def csv_round_trip(spark: SparkSession, tables_dir: str, export_path: str | None
     csvio.write_csv(orders, path, partition_by=["product_category"])
     back = csvio.read_csv(spark, path, schema=orders.schema, partition_by=["product_category"])
     return back.select(*ORDER_COLUMNS)
+
+
+_ORDER_TIES = ("customer_name ASC NULLS LAST, product_category ASC NULLS LAST, "
+               "unit_price ASC NULLS LAST, quantity ASC NULLS LAST, order_date ASC NULLS LAST")
+
+# Order sheet ranked by quantity (largest first, missing last), then order number.
+SORT_ROWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY CASE WHEN isnan(quantity) THEN NULL ELSE quantity END
+                            DESC NULLS LAST, order_no ASC NULLS LAST, {_ORDER_TIES}) AS rank,
+       order_no, customer_name, product_category, unit_price, quantity, order_date
+FROM order_sheets
+"""
+
+# The first three order-sheet rows by order number.
+HEAD_ROWS_SQL = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY order_no ASC NULLS LAST, {_ORDER_TIES}) AS rank,
+         order_no, customer_name, product_category, unit_price, quantity, order_date
+  FROM order_sheets) WHERE rank <= 3
+"""
+
+# The first roster row by student id (missing last), then name, then the rest.
+ROW_AT_SQL = """
+SELECT student_id, name, gender, age, department, score, enroll_date FROM student_scores
+ORDER BY student_id ASC NULLS LAST, name ASC NULLS LAST, gender ASC NULLS LAST,
+         age ASC NULLS LAST, department ASC NULLS LAST, score ASC NULLS LAST,
+         enroll_date ASC NULLS LAST
+LIMIT 1
+"""
