@@ -135,10 +135,13 @@ def ingest_articles(store: Warehouse, pages: DataFrame, base_url: str,
                     as_of: dt.datetime) -> IngestResult:
     """Article pages to the article dimension."""
     rejected = _report_rejects(store, pages, "article")
-    items = landed_items(pages, "article")
-    rows = article_rows(items, base_url, as_of, keep=tuple(ITEM_ORDER))
-    dim_rows, quarantined = upsert_dimension(store, "articles", ARTICLES, rows,
-                                             ARTICLE_KEY_RULES)
+    items = landed_items(pages, "article").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows = article_rows(items, base_url, as_of, keep=tuple(ITEM_ORDER))
+        dim_rows, quarantined = upsert_dimension(store, "articles", ARTICLES, rows,
+                                                 ARTICLE_KEY_RULES)
+    finally:
+        items.unpersist()
     return IngestResult(dim_rows, rejected, quarantined)
 
 

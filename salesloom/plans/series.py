@@ -58,9 +58,7 @@ def keyed_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every successful range response flattened to daily records."""
     load = tables(spark, tables_dir)
     recs, errors = src.keyed_range_scan(load("series_responses"))
-    for row in errors.collect():
-        log.info("request %s failed with %s: %s", row["request_id"], row["status_code"],
-                 row["msg"])
+    log.info("%d range requests failed", errors.count())
     return recs
 
 
