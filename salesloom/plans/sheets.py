@@ -328,7 +328,8 @@ def clean_orders(spark: SparkSession, tables_dir: str, category: str = "相機",
              filled.filter(F.col("unit_price") > price_above).count())
     with_amount = filled.withColumn("amount", F.col("unit_price") * F.col("quantity"))
     mean_amount = with_amount.agg(F.avg("amount")).first()[0]
-    return with_amount.withColumn("mean_amount", F.lit(mean_amount).cast("double"))
+    return (with_amount.withColumn("mean_amount", F.lit(mean_amount).cast("double"))
+            .orderBy(F.col("quantity").desc_nulls_last(), F.col("order_no").asc_nulls_last()))
 
 
 def _labelled_roster(load) -> DataFrame:

@@ -162,3 +162,19 @@ def test_strict_ingest_refuses_before_writing(spark):
     assert not store.exists("courses") and not store.exists("course_snapshots")
     result = ingest.ingest_courses(store, pages, "https://example.test", T0)
     assert result.quarantined_items == 1 and result.dimension_rows == 0
+
+
+def test_ingest_rerun_changes_nothing(spark):
+    from salesloom.plans import ingest
+    folder = tables_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet")
+    store = Warehouse.fresh(spark, "t_rerun")
+    store.overwrite("courses", spark.read.parquet(f"{folder}/courses.parquet"))
+    first = ingest.ingest_courses(store, pages, "https://example.test", T0, 1000)
+    dim = sorted(map(tuple, store.read("courses").collect()))
+    fact = sorted(map(tuple, store.read("course_snapshots").collect()))
+    second = ingest.ingest_courses(store, pages, "https://example.test", T0, 1000)
+    assert sorted(map(tuple, store.read("courses").collect())) == dim
+    assert sorted(map(tuple, store.read("course_snapshots").collect())) == fact
+    assert first.snapshots_appended == second.snapshots_appended > 0
+    assert min(r.id for r in store.read("course_snapshots").select("id").collect()) == 1001
