@@ -72,8 +72,8 @@ def explode_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.explode_envelope(load("api_pages"))
 
 
-def _items(load, kind: str) -> DataFrame:
-    return src.explode_items(src.good_pages(load("api_pages"), kind), kind)
+def _items(load, kind: str, fields: list[str] | None = None) -> DataFrame:
+    return src.explode_items(src.good_pages(load("api_pages"), kind), kind, fields)
 
 
 def normalize_courses(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL,
@@ -100,9 +100,9 @@ def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct catalogue time text with its parsed UTC timestamp."""
     from salesloom.functions.columns import parse_iso_timestamp
     load = tables(spark, tables_dir)
-    courses = _items(load, "course").select(
+    courses = _items(load, "course", ["incubateTime", "publishTime"]).select(
         F.explode(F.array(F.col("item.incubateTime"), F.col("item.publishTime"))).alias("raw"))
-    articles = _items(load, "article").select(
+    articles = _items(load, "article", ["createdAt", "updatedAt", "publishedAt"]).select(
         F.explode(F.array(F.col("item.createdAt"), F.col("item.updatedAt"),
                           F.col("item.publishedAt"))).alias("raw"))
     texts = courses.union(articles).filter(F.col("raw").isNotNull()).distinct()
@@ -113,7 +113,7 @@ def flatten_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each article item's tag names joined with commas, 'more' markers removed."""
     from salesloom.functions.columns import flatten_tag_names
     load = tables(spark, tables_dir)
-    return _items(load, "article").select(
+    return _items(load, "article", ["productTags"]).select(
         "page_id", "position", flatten_tag_names(F.col("item.productTags")).alias("tags"))
 
 

@@ -96,10 +96,24 @@ def products(envelope: Column, kind: str) -> Column:
     return node
 
 
-def explode_items(pages: DataFrame, kind: str) -> DataFrame:
-    """One row per product of ``kind`` pages: page columns, ``position``, ``item``."""
+def envelope_for(kind: str, fields: list[str]) -> T.StructType:
+    """The page schema of ``kind`` reduced to the named item fields."""
+    item_type = PAGE_ENVELOPE["data"].dataType[f"{kind}Data"].dataType["products"] \
+        .dataType.elementType
+    item = T.StructType([item_type[f] for f in fields])
+    return nested_struct(("data", nested_struct(
+        (f"{kind}Data", nested_struct(("products", T.ArrayType(item)))))))
+
+
+def explode_items(pages: DataFrame, kind: str, fields: list[str] | None = None) -> DataFrame:
+    """One row per product of ``kind`` pages: page columns, ``position``, ``item``.
+
+    ``fields`` limits parsing to the item fields a job reads; parsing fewer
+    fields of every body is the cheaper scan.
+    """
     carried = [c for c in pages.columns if c not in ("body",)]
-    p = parsed(pages.filter(F.col("kind") == kind))
+    schema = envelope_for(kind, fields) if fields else PAGE_ENVELOPE
+    p = parsed(pages.filter(F.col("kind") == kind), schema)
     return p.select(*carried, F.posexplode(products(F.col("envelope"), kind))
                     .alias("position", "item"))
 
