@@ -164,3 +164,31 @@ k AS (SELECT *, row_number() OVER (PARTITION BY course_id, captured_date
         ORDER BY sold_num DESC NULLS LAST, captured_at DESC, id DESC) AS rk FROM s)
 SELECT course_id, captured_date, price, sold_num,
        CAST(price * sold_num AS DECIMAL(21,2)) AS revenue FROM k WHERE rk = 1"""
+
+# Raw rows of the latest crawl with a good page per (kind, category); tags are the
+# productTags JSON as DuckDB prints it (compare tags as parsed JSON).
+LATEST_CRAWL_ITEMS_SQL = f"""
+WITH good AS (SELECT * FROM api_pages WHERE status_code = 200),
+latest AS (SELECT kind, category, arg_max(run_id, (captured_at, run_id)) AS run_id
+           FROM good GROUP BY kind, category),
+pg AS (SELECT * EXCLUDE (rn) FROM (
+         SELECT g.*, row_number() OVER (PARTITION BY g.run_id, g.page ORDER BY g.page_id) AS rn
+         FROM good g JOIN latest l USING (kind, category, run_id)) WHERE rn = 1),
+arr AS (SELECT kind, category, page,
+               CASE WHEN json_valid(body) THEN
+                 CASE kind WHEN 'course' THEN json_extract(body, '$.data.courseData.products')
+                           ELSE json_extract(body, '$.data.articleData.products') END END AS a
+        FROM pg),
+it AS (SELECT *, unnest(range(CAST(json_array_length(a) AS BIGINT))) AS pos
+       FROM arr WHERE json_type(a) = 'ARRAY'),
+x AS (SELECT kind, category, page, CAST(pos AS INTEGER) AS position,
+             json_extract(a, '$[' || pos || ']') AS item FROM it)
+SELECT kind, category, page, position, {_text('$._id')} AS id, {_text('$.title')} AS title,
+       '{BASE_URL}' || CASE kind WHEN 'course' THEN '/courses/' ELSE '/contents/articles/' END
+         || coalesce({_text('$._id')}, 'None') AS link,
+       CASE kind WHEN 'course' THEN {_text('$.publishTime')} ELSE {_text('$.publishedAt')} END
+         AS time_text,
+       CASE WHEN kind = 'article' AND json_type(item, '$.productTags') = 'ARRAY'
+            THEN CAST(json_extract(item, '$.productTags') AS VARCHAR) END AS tags
+FROM x
+"""
