@@ -50,3 +50,28 @@ def test_keyed_series_one_file_per_key(spark):
     files = _files(path)
     assert len(files) == len({r.data_id for r in rows})
     assert all(len(parts) == 1 for parts in files.values())
+
+
+def test_rewriting_one_category_replaces_only_its_files(spark):
+    from pyspark.sql import functions as F
+
+    from salesloom.sinks import csv as csvio
+    orders = spark.read.parquet(f"{tables_dir('sf0.001')}/order_sheets.parquet")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "orders")
+    csvio.write_csv(orders, path, partition_by=["product_category"])
+    before = {k: sorted(v) for k, v in _files(path).items()}
+    first = sorted(r.product_category for r in orders.select("product_category").distinct()
+                   .collect() if r.product_category is not None)[0]
+    changed = orders.filter(F.col("product_category") == first).withColumn("quantity", F.lit(1.0))
+    csvio.write_csv(changed, path, partition_by=["product_category"])
+    after = {k: sorted(v) for k, v in _files(path).items()}
+    assert set(after) == set(before)
+    for key in before:
+        if key.endswith(first) or first in key:
+            continue
+        assert after[key] == before[key]
+    back = csvio.read_csv(spark, path, orders.schema, ["product_category"])
+    rewritten = back.filter(F.col("product_category") == first)
+    assert rewritten.count() == changed.count()
+    assert rewritten.filter(F.col("quantity") != 1.0).count() == 0
+    assert back.count() == orders.count()

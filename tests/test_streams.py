@@ -11,7 +11,7 @@ from conftest import tables_dir
 from helpers import normalized
 from salesloom.functions.ordinals import assign_ordinals
 from salesloom.operators import snapshots as snap
-from salesloom.plans.catalog import ingest_course_pages
+from salesloom.plans.catalog import capture_sales_snapshots, ingest_course_pages
 from salesloom.plans.common import DEFAULT_AS_OF
 from salesloom.schemas import COURSES
 from salesloom.sinks.tables import current_max_id
@@ -67,11 +67,10 @@ def test_page_ingest_stream_equals_batch(spark):
     streamed = handler.dimension("course", COURSES)
     batch = ingest_course_pages(spark, folder, "https://example.test")
     assert normalized(streamed.collect()) == normalized(batch.collect())
-    items = (pages.filter((F.col("kind") == "course") & (F.col("status_code") == 200))
-             .dropDuplicates(["run_id", "page"]))
-    n_items = items.select(F.size(F.from_json(
-        "body", "data struct<courseData: struct<products: array<struct<_id: string>>>>")
-        ["data"]["courseData"]["products"]).alias("n")).filter("n > 0").agg(F.sum("n")).first()[0]
     snaps = handler.snapshots()
-    assert snaps.count() <= n_items
     assert snaps.select("id").distinct().count() == snaps.count()
+    captured = capture_sales_snapshots(spark, folder)
+    no_ids = ["course_id", "price", "sold_num", "captured_at", "uploaded_at"]
+    assert normalized(snaps.select(*no_ids).collect()) == \
+        normalized(captured.select(*no_ids).collect())
+    assert snaps.agg(F.min("id")).first()[0] > current_max_id(fact)
