@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -238,7 +239,7 @@ def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         clean.strict_int(roster, "age").select("age").write.format("noop") \
             .mode("overwrite").save()
         log.info("strict cast of age accepted the table")
-    except Exception as exc:
+    except SparkRuntimeException as exc:
         log.info("strict cast of age refused the table: %s", str(exc).splitlines()[0])
     return clean.nullable_int(roster, "age").select("student_id", "age")
 
