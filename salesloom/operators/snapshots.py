@@ -224,3 +224,17 @@ def approx_sold_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count("sold_num").alias("n"),
                  F.percentile_approx("sold_num", 0.5, accuracy).cast("int").alias("p50"),
                  F.percentile_approx("sold_num", 0.9, accuracy).cast("int").alias("p90")))
+
+
+def weekly_units_gained(trend: DataFrame, days: int = 7) -> DataFrame:
+    """Units gained per course over the ``days`` calendar days ending on each capture day.
+
+    Sums the positive daily changes of trend rows whose date lies within the
+    window (a date range, not a row count, so missing days shorten it). The
+    window runs per course over daily rows, at most one per day of the span.
+    """
+    by_date = Window.partitionBy("course_id").orderBy(F.unix_date(DAY)).rangeBetween(
+        -(days - 1), Window.currentRow)
+    return trend.select(
+        "course_id", DAY,
+        F.sum(positive_or_zero("daily_sales")).over(by_date).cast("bigint").alias("units_7d"))

@@ -96,6 +96,7 @@ def test_deltas_add_up_without_nulls(spark):
     (marts.daily_summary, marts.DAILY_SUMMARY_SQL),
     (marts.refresh_marts, marts.DAILY_SUMMARY_SQL),
     (marts.materialize_view, marts.DAILY_SALES_SQL),
+    (marts.weekly_units_gained, marts.WEEKLY_UNITS_GAINED_SQL),
 ])
 def test_mart_matches_sql(spark, scale, job, sql):
     folder = tables_dir(scale)
@@ -127,3 +128,13 @@ def test_approximations_within_bounds(spark, scale):
             target = math.ceil(round(q * len(values), 9))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_weekly_units_use_calendar_days(spark, hand):
+    trend = snap.sales_trend(snap.daily_sales(hand))
+    got = {(r.course_id, r.captured_date.day): r.units_7d
+           for r in snap.weekly_units_gained(trend).collect()}
+    assert got[("A", 1)] == 0 and got[("A", 2)] == 3 and got[("A", 4)] == 3
+    short = {(r.course_id, r.captured_date.day): r.units_7d
+             for r in snap.weekly_units_gained(trend, days=2).collect()}
+    assert short[("A", 4)] == 0
