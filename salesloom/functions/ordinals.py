@@ -18,6 +18,17 @@ from pyspark.sql.window import Window
 from salesloom.session import checkpoint_root
 
 
+def _ranged(df: DataFrame, order_cols: list[Column], partitions: int | None) -> DataFrame:
+    """Range partitions on the order; without a count, adaptive execution sizes them.
+
+    Coalescing only merges neighbouring ranges, so partition order still
+    follows the sort order.
+    """
+    if partitions:
+        return df.repartitionByRange(partitions, *order_cols)
+    return df.repartitionByRange(*order_cols)
+
+
 def assign_ordinals(df: DataFrame, order_by: list[str | Column], out: str,
                     start: Column | int = 0, partitions: int | None = None) -> DataFrame:
     """Add ``out`` = start + 1, start + 2, ... following ``order_by``.
@@ -26,11 +37,9 @@ def assign_ordinals(df: DataFrame, order_by: list[str | Column], out: str,
     be numbered arbitrarily. ``start`` may be a literal or a column holding one
     value, such as the current maximum id of a table joined in as one row.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(max(n, 1), *order_cols)
+    ranged = (_ranged(df, order_cols, partitions)
               .sortWithinPartitions(*order_cols)
               .checkpoint(eager=True))
     local = (ranged
@@ -58,11 +67,9 @@ def weighted_prefix(df: DataFrame, order_by: list[str | Column], weight: str, ou
     equal order keys must be distinct rows (for instance one row per value
     with its count), so that no key concentrates in one partition.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(max(n, 1), *order_cols)
+    ranged = (_ranged(df, order_cols, partitions)
               .sortWithinPartitions(*order_cols)
               .checkpoint(eager=True)
               .withColumn("_wp_pid", F.spark_partition_id())
