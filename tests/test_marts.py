@@ -21,7 +21,7 @@ def _ts(day: int, hour: int) -> dt.datetime:
     return dt.datetime(2025, 3, day, hour, 0, tzinfo=dt.timezone.utc)
 
 
-# Hand-worked snapshots: ties on count, sentinel and NULL prices, NULL counts,
+# Snapshots made up for the test: ties on count, sentinel and NULL prices, NULL counts,
 # a date gap and a falling count.
 HAND_ROWS = [
     (1, "A", Decimal("100"), 10, _ts(1, 3)), (2, "A", Decimal("100"), 12, _ts(1, 15)),

@@ -40,6 +40,7 @@ def test_upsert_is_idempotent(spark):
 
 
 def _snap_rows(spark, n, start_hour=0):
+    """Snapshot rows made up for the test."""
     return spark.createDataFrame(
         [(f"c{i}", Decimal("10.00"), i, T0 + dt.timedelta(hours=start_hour + i), T0)
          for i in range(n)],
