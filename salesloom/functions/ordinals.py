@@ -34,8 +34,8 @@ def assign_ordinals(df: DataFrame, order_by: list[str | Column], out: str,
     """Add ``out`` = start + 1, start + 2, ... following ``order_by``.
 
     ``order_by`` must be a total order (end it with a unique key); ties would
-    be numbered arbitrarily. ``start`` may be a literal or a column holding one
-    value, such as the current maximum id of a table joined in as one row.
+    be numbered arbitrarily. ``start`` is usually the table's current maximum
+    id, passed as a number.
     """
     checkpoint_root(df.sparkSession)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
