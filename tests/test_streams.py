@@ -74,3 +74,22 @@ def test_page_ingest_stream_equals_batch(spark):
     assert normalized(snaps.select(*no_ids).collect()) == \
         normalized(captured.select(*no_ids).collect())
     assert snaps.agg(F.min("id")).first()[0] > current_max_id(fact)
+
+
+def test_page_ingest_replayed_batch_changes_nothing(spark):
+    from salesloom.streaming.ingest import PageIngest
+    folder = tables_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet")
+    seeds = {"course": spark.read.parquet(f"{folder}/courses.parquet"),
+             "article": spark.read.parquet(f"{folder}/articles.parquet")}
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = PageIngest(spark, root, seeds, "https://example.test", DEFAULT_AS_OF, 1000)
+    early = pages.filter(F.col("page_id") % 2 == 0)
+    late = pages.filter(F.col("page_id") % 2 == 1)
+    handler(early, 0)
+    handler(late, 1)
+    dim = normalized(handler.dimension("course", COURSES).collect())
+    snaps = normalized(handler.snapshots().collect())
+    handler(late, 1)
+    assert normalized(handler.dimension("course", COURSES).collect()) == dim
+    assert normalized(handler.snapshots().collect()) == snaps
