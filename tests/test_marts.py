@@ -138,3 +138,31 @@ def test_weekly_units_use_calendar_days(spark, hand):
     short = {(r.course_id, r.captured_date.day): r.units_7d
              for r in snap.weekly_units_gained(trend, days=2).collect()}
     assert short[("A", 4)] == 0
+
+
+def test_daily_winner_with_a_hot_course_day(spark):
+    # Made-up fact for the test: one course-day holds a third of the rows,
+    # many of them exact copies, next to ordinary courses.
+    import random
+    rnd = random.Random(5)
+    rows, next_id = [], 1
+    for _ in range(1500):
+        sold = rnd.choice([None, 10, 11, 12, 12])
+        rows.append((next_id, "hot", Decimal("100"), sold, _ts(5, rnd.choice([3, 15]))))
+        next_id += 1
+    for c in range(300):
+        for _ in range(10):
+            rows.append((next_id, f"c{c}", Decimal(rnd.choice(["50", "999999"])),
+                         rnd.randint(0, 20), _ts(rnd.randint(1, 9), rnd.choice([3, 15]))))
+            next_id += 1
+    df = spark.createDataFrame([r + (_ts(10, 0),) for r in rows], SNAPSHOTS.schema).repartition(8)
+    best = {}
+    for sid, cid, price, sold, at in rows:
+        key = (cid, at.date())
+        rank = (sold is not None, sold if sold is not None else 0, at, sid)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, price, sold)
+    want = {k: (v[1], v[2]) for k, v in best.items()}
+    got = {(r.course_id, r.captured_date): (r.price, r.sold_num)
+           for r in snap.daily_snapshot(df).collect()}
+    assert got == want
