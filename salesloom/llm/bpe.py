@@ -27,7 +27,7 @@ from salesloom.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Chunks kept per worker, and the longest chunk worth keeping.
-KEPT_CHUNKS, KEPT_LENGTH = 400_000, 64
+KEPT_CHUNKS, KEPT_LENGTH = 250_000, 64
 # Widths of the arrays that short words are merged in; longer words are merged through a heap.
 WIDTHS = (8, 16, 32, 64)
 NO_RANK = np.iinfo(np.int32).max
@@ -83,6 +83,8 @@ class Merges:
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in ranks], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.pair_ranks = pairs[order], order.astype(np.int32)
+        # One object per id, shared by all words that are kept.
+        self.numbers = np.arange(max(ids.values()) + 1).astype(object)
         self.merged = np.array([ids[a + b] for a, b in ranks], np.int32)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -118,7 +120,7 @@ class Merges:
             each, at = each[inner], at[inner]
             ranks[each, at - 1] = self.rank(parts[each, at - 1], parts[each, at])
         kept = done >= 0
-        flat, ends = done[kept].tolist(), np.cumsum(kept.sum(1)).tolist()
+        flat, ends = self.numbers[done[kept]].tolist(), np.cumsum(kept.sum(1)).tolist()
         return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
 
@@ -136,7 +138,6 @@ class Vocabulary(dict):
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
-        self.tokens = {i: t for t, i in (self.ids | self.special).items()}
 
     def __missing__(self, chunk: str) -> tuple[int, ...]:
         """Chunks too long to keep are encoded whenever they occur."""
@@ -212,7 +213,11 @@ class WordBpe:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         with open(path, encoding="utf-8") as file:
-            self.spec = spark.sparkContext.broadcast(file.read())
+            text = file.read()
+        spec = json.loads(text)
+        named = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        self.tokens = json.dumps([named.get(i) for i in range(max(named) + 1)])
+        self.spec = spark.sparkContext.broadcast(text)
         self.key = path
 
     def encode(self, text: str | Column) -> Column:
@@ -244,15 +249,9 @@ class WordBpe:
 
     def decode(self, ids: str | Column) -> Column:
         """Text of an array of ids: the tokens as spelled in the vocabulary, one space between."""
-        key, spec = self.key, self.spec
-
-        def texts_of(lists: pa.Array) -> pa.Array:
-            tokens = _vocabulary(key, spec).tokens
-            return pa.array([" ".join(map(tokens.__getitem__, (x.values.to_numpy(False) if x.is_valid
-                                                               else np.empty(0, int)).tolist()))
-                             for x in lists], pa.string())
-
-        return arrow_udf(texts_of, "string")(F.col(ids) if isinstance(ids, str) else ids)
+        # Constant folding turns the list into one literal, so decoding is a plain array lookup.
+        tokens = F.from_json(F.lit(self.tokens), "array<string>")
+        return F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), " ")
 
 
 def encode_documents(spark: SparkSession, tables_dir: str,
