@@ -47,6 +47,17 @@ def category_daily_revenue(enriched: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("courses"), F.sum("revenue").alias("total_revenue"))
 
 
+def category_revenue_share(enriched: DataFrame) -> DataFrame:
+    """Each priced course's share of its category's revenue per day; NULL where that sum is 0.
+
+    The sums are joined to the rows, so a large category is never gathered in one task.
+    """
+    keys = ["category", "captured_date"]
+    totals = enriched.groupBy(*keys).agg(F.sum("revenue").alias("_total"))
+    share = F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double"))
+    return enriched.join(totals, keys).select(*keys, "course_id", "revenue", share.alias("share"))
+
+
 def top_courses_by_units(trend: DataFrame, courses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` courses per category with the most units gained (a top-k report).
 

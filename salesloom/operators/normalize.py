@@ -82,6 +82,31 @@ def article_rows(items: DataFrame, base_url: str, as_of: dt.datetime,
     )
 
 
+def raw_article_rows(items: DataFrame, base_url: str) -> DataFrame:
+    """The 18-column raw form of article items: values as sent, times as text, tags nested."""
+    return items.select(
+        "page_id", "position",
+        _i("_id").alias("id"),
+        F.col("category"),
+        _i("type").alias("type"),
+        _i("title").alias("title"),
+        _i("group.title").alias("group_title"),
+        _i("group.uniquename").alias("group_uniquename"),
+        _i("group.subGroup.title").alias("subgroup_title"),
+        _i("group.subGroup.uniquename").alias("subgroup_uniquename"),
+        entity_link(base_url, "/contents/articles/", _i("_id")).alias("link"),
+        _i("productTags").alias("tags"),
+        _i("creator.name").alias("creator_name"),
+        _i("viewCount").alias("view_count"),
+        _i("clapTotal").alias("clap_total"),
+        _i("previewDescription").alias("preview_description"),
+        _i("coverImage.url").alias("cover_image"),
+        _i("createdAt").alias("created_at"),
+        _i("updatedAt").alias("updated_at"),
+        _i("publishedAt").alias("publish_at"),
+    )
+
+
 def raw_course_rows(items: DataFrame, base_url: str) -> DataFrame:
     """The 18-column raw form of course items: values as sent, times as text."""
     return items.select(

@@ -126,13 +126,13 @@ def latest_capture_per_course(snapshots: DataFrame) -> DataFrame:
 def dedup_snapshots(snapshots: DataFrame) -> DataFrame:
     """Drop rerun copies: rows equal in course, time, price and count keep the lowest id.
 
-    Grouping keys compare NULL as equal to NULL. The group minimum is taken
-    with a partial aggregation before the shuffle, so a hot course or a group
-    of many copies never lands whole in one task.
+    Grouping keys compare NULL as equal to NULL. One aggregation keeps the
+    first row of each group; its partial step before the shuffle means that a
+    hot course or a group of many copies never lands whole in one task.
     """
     keys = ["course_id", "captured_at", "price", "sold_num"]
-    first = snapshots.groupBy(*keys).agg(F.min("id").alias("id"))
-    return snapshots.join(first.select("id"), "id", "left_semi")
+    first = snapshots.groupBy(*keys).agg(F.min(F.struct("id", "uploaded_at")).alias("first"))
+    return first.select("first.id", "course_id", "price", "sold_num", "captured_at", "first.uploaded_at")
 
 
 def counter_regressions(snapshots: DataFrame) -> DataFrame:

@@ -96,6 +96,13 @@ def raw_extract(spark: SparkSession, tables_dir: str, base_url: str = BASE_URL)
     return norm.raw_course_rows(_items(load, "course"), base_url)
 
 
+def raw_article_extract(spark: SparkSession, tables_dir: str,
+                        base_url: str = BASE_URL) -> DataFrame:
+    """Raw form of article items: all fields as sent, times as text, tags nested."""
+    load = tables(spark, tables_dir)
+    return norm.raw_article_rows(_items(load, "article"), base_url)
+
+
 def parse_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct catalogue time text with its parsed UTC timestamp."""
     from salesloom.functions.columns import parse_iso_timestamp
@@ -123,11 +130,13 @@ def capture_sales_snapshots(spark: SparkSession, tables_dir: str,
     """Append one snapshot per course item on good pages, ids after the fact's maximum."""
     load = tables(spark, tables_dir)
     store = store or Warehouse.fresh(spark, "capture")
-    items = ingest.landed_items(load("api_pages"), "course")
+    pages = load("api_pages")
+    run = ingest.load_id(as_of, pages)
+    items = ingest.landed_items(pages, "course")
     base = current_max_id(load("course_snapshots"))
-    ingest.append_snapshots(store, norm.snapshot_rows(items, as_of), as_of, base)
+    ingest.append_snapshots(store, norm.snapshot_rows(items, as_of), run, base)
     return (store.read("course_snapshots")
-            .filter(F.col("load_id") == ingest.load_id(as_of))
+            .filter(F.col("load_id") == run)
             .select(*ingest.FACT_COLUMNS))
 
 

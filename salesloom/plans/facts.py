@@ -252,6 +252,13 @@ def category_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         cat.snapshots_with_course(snap.daily_sales(load("course_snapshots")), load("courses")))
 
 
+def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each priced course's share of its category's revenue per day: which courses carry a category."""
+    load = tables(spark, tables_dir)
+    return cat.category_revenue_share(
+        cat.snapshots_with_course(snap.daily_sales(load("course_snapshots")), load("courses")))
+
+
 def top_courses_by_units(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten courses per category that gained the most units."""
     load = tables(spark, tables_dir)

@@ -89,7 +89,10 @@ def backfill_history(spark: SparkSession, tables_dir: str,
     """Fill missing past days of the fact for courses captured today; return the new rows."""
     load = tables(spark, tables_dir)
     store = store or Warehouse.fresh(spark, "backfill")
-    appended = backfill_into(store, load("course_snapshots"), load("courses"), params, as_of)
+    fact = load("course_snapshots")
+    if store.exists("course_snapshots"):  # days that an earlier run has filled are no longer missing
+        fact = fact.unionByName(store.read("course_snapshots").select(fact.columns))
+    appended = backfill_into(store, fact, load("courses"), params, as_of)
     written = store.read("course_snapshots")
     return written.join(appended.select("id"), "id", "left_semi").select(
         "course_id", "captured_at", "price", "sold_num", "id", "uploaded_at")

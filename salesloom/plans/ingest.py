@@ -7,7 +7,7 @@ upserted (last item in capture order wins, every column overwritten) through a
 staged replace. Course items also append one sales snapshot each.
 
 Snapshot appends are replay-safe: the fact is partitioned by capture day and
-by ``load_id`` (the run stamp), and an append overwrites only its own
+by ``load_id`` (the run's name), and an append overwrites only its own
 ``load_id`` partitions, so rerunning a stopped job leaves no duplicates.
 """
 
@@ -26,7 +26,8 @@ from salesloom.functions.columns import utc_date
 from salesloom.operators.normalize import (ITEM_ORDER, article_rows, course_rows,
                                            rule_violations, snapshot_rows)
 from salesloom.schemas import ARTICLES, COURSES, SNAPSHOTS, TableSpec
-from salesloom.sinks.tables import Warehouse, current_max_id, upsert_rows, with_new_ids
+from salesloom.sinks.tables import (Warehouse, current_max_id, observed_rows, upsert_rows,
+                                    with_new_ids)
 from salesloom.sources.pages import explode_items, good_pages, once_per_page, rejected_pages
 
 log = logging.getLogger(__name__)
@@ -45,9 +46,14 @@ class IngestResult:
     snapshots_appended: int = 0
 
 
-def load_id(as_of: dt.datetime) -> str:
-    """Partition value naming one ingestion run."""
-    return as_of.strftime("%Y%m%dT%H%M%S")
+def load_id(as_of: dt.datetime, pages: DataFrame) -> str:
+    """Name of one ingestion run: its stamp and a digest of the page ids it reads.
+
+    The same pages under the same stamp are a replay and share the name; other
+    pages never do, even when two runs have one stamp.
+    """
+    digest = pages.agg(F.bit_xor(F.xxhash64("page_id"))).first()[0] or 0
+    return f"{as_of:%Y%m%dT%H%M%S}-{digest & (1 << 64) - 1:016x}"
 
 
 def landed_items(pages: DataFrame, kind: str) -> DataFrame:
@@ -55,9 +61,9 @@ def landed_items(pages: DataFrame, kind: str) -> DataFrame:
     return explode_items(once_per_page(good_pages(pages, kind)), kind)
 
 
-def _report_rejects(store: Warehouse, pages: DataFrame, kind: str) -> int:
+def _report_rejects(store: Warehouse, pages: DataFrame, kind: str, run: str) -> int:
     rejected = rejected_pages(pages, kind)
-    n = store.append(f"rejected_{kind}_pages", rejected)
+    n = store.replace_load(f"rejected_{kind}_pages", rejected, run)
     log.info("%s: %d non-200 pages skipped", kind, n)
     return n
 
@@ -67,7 +73,7 @@ class RejectedItems(ValueError):
 
 
 def upsert_dimension(store: Warehouse, table: str, spec: TableSpec, rows: DataFrame,
-                     rules: TableSpec, strict: bool = False) -> tuple[int, int]:
+                     rules: TableSpec, run: str, strict: bool = False) -> tuple[int, int]:
     """Quarantine rule breakers, then upsert the rest into ``table`` (staged).
 
     With ``strict``, any rule breaker stops the job before anything is written.
@@ -78,7 +84,7 @@ def upsert_dimension(store: Warehouse, table: str, spec: TableSpec, rows: DataFr
         sample = bad.select("id", "failed").limit(5).collect()
         if sample:
             raise RejectedItems(f"{table}: items break declared rules, e.g. {sample}")
-    quarantined = store.append(f"quarantine_{table}", bad)
+    quarantined = store.replace_load(f"quarantine_{table}", bad, run)
     good = checked.filter(F.size("failed") == 0).drop("failed")
     current = store.read(table) if store.exists(table) else None
     merged = upsert_rows(current, good, "id", [f"_{c}" for c in ITEM_ORDER], spec.columns)
@@ -86,7 +92,7 @@ def upsert_dimension(store: Warehouse, table: str, spec: TableSpec, rows: DataFr
     return rows_after, quarantined
 
 
-def append_snapshots(store: Warehouse, snapshots: DataFrame, as_of: dt.datetime,
+def append_snapshots(store: Warehouse, snapshots: DataFrame, run: str,
                      base_max_id: int = 0, table: str = "course_snapshots") -> int:
     """Append snapshot rows with ids after the current maximum, replay-safe.
 
@@ -94,7 +100,6 @@ def append_snapshots(store: Warehouse, snapshots: DataFrame, as_of: dt.datetime,
     maximum is taken over ``base_max_id`` and the stored fact without this
     run's own ``load_id``, so a rerun assigns the same ids.
     """
-    run = load_id(as_of)
     start = base_max_id
     if store.exists(table):
         start = max(start, current_max_id(store.read(table).filter(F.col("load_id") != run)))
@@ -105,11 +110,12 @@ def append_snapshots(store: Warehouse, snapshots: DataFrame, as_of: dt.datetime,
         store.spark.sql(
             f"CREATE TABLE {store.qualified(table)} ({SNAPSHOTS.ddl()}, "
             "`captured_date` date, `load_id` string) USING parquet "
+            "OPTIONS ('partitionOverwriteMode' = 'dynamic') "
             "PARTITIONED BY (captured_date, load_id)")
     seen = Observation()
     counted = out.observe(seen, F.count(F.lit(1)).alias("rows"))
     counted.write.insertInto(store.qualified(table), overwrite=True)
-    n = int(seen.get["rows"])
+    n = observed_rows(seen)
     log.info("appended %d snapshots under load %s", n, run)
     return n
 
@@ -118,13 +124,14 @@ def ingest_courses(store: Warehouse, pages: DataFrame, base_url: str, as_of: dt.
                    base_max_id: int = 0, with_snapshots: bool = True,
                    strict: bool = False) -> IngestResult:
     """Course pages to the course dimension and (optionally) the snapshot fact."""
-    rejected = _report_rejects(store, pages, "course")
+    run = load_id(as_of, pages)
+    rejected = _report_rejects(store, pages, "course", run)
     items = landed_items(pages, "course").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = course_rows(items, base_url, as_of, keep=tuple(ITEM_ORDER))
         dim_rows, quarantined = upsert_dimension(store, "courses", COURSES, rows, COURSES,
-                                                 strict)
-        appended = append_snapshots(store, snapshot_rows(items, as_of), as_of, base_max_id) \
+                                                 run, strict)
+        appended = append_snapshots(store, snapshot_rows(items, as_of), run, base_max_id) \
             if with_snapshots else 0
     finally:
         items.unpersist()
@@ -134,12 +141,13 @@ def ingest_courses(store: Warehouse, pages: DataFrame, base_url: str, as_of: dt.
 def ingest_articles(store: Warehouse, pages: DataFrame, base_url: str,
                     as_of: dt.datetime) -> IngestResult:
     """Article pages to the article dimension."""
-    rejected = _report_rejects(store, pages, "article")
+    run = load_id(as_of, pages)
+    rejected = _report_rejects(store, pages, "article", run)
     items = landed_items(pages, "article").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = article_rows(items, base_url, as_of, keep=tuple(ITEM_ORDER))
         dim_rows, quarantined = upsert_dimension(store, "articles", ARTICLES, rows,
-                                                 ARTICLE_KEY_RULES)
+                                                 ARTICLE_KEY_RULES, run)
     finally:
         items.unpersist()
     return IngestResult(dim_rows, rejected, quarantined)

@@ -47,28 +47,50 @@ FROM r JOIN latest l ON l.key = r.key AND l.request_id = r.request_id
 
 # Date coverage and overlap per key.
 SERIES_COVERAGE_SQL = _REC + """
-SELECT key AS data_id, min(date) AS first_date, max(date) AS last_date,
-       count(DISTINCT date) AS days, count(DISTINCT request_id) AS requests,
-       count(*) AS records
-FROM r GROUP BY key
+SELECT ok.key AS data_id, min(date) AS first_date, max(date) AS last_date,
+       count(DISTINCT date) AS days, count(DISTINCT ok.request_id) AS requests,
+       count(r.request_id) AS records
+FROM ok LEFT JOIN r ON r.request_id = ok.request_id GROUP BY ok.key
+"""
+
+# Requests that failed, with the message of the response.
+FAILED_SERIES_REQUESTS_SQL = """
+SELECT request_id, data_id, start_date, end_date, status_code,
+       CASE WHEN json_valid(body) THEN json_extract_string(body, '$.msg') END AS msg
+FROM series_responses
+WHERE NOT coalesce(status_code = 200 AND json_valid(body)
+                   AND json_type(json_extract(body, '$.data')) = 'ARRAY', false)
 """
 
 
 def keyed_range_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every successful range response flattened to daily records."""
+    """Every successful range response flattened to daily records; failed requests are stored."""
     load = tables(spark, tables_dir)
     recs, errors = src.keyed_range_scan(load("series_responses"))
-    log.info("%d range requests failed", errors.count())
+    _store_failures(spark, errors)
     return recs
 
 
+def _store_failures(spark: SparkSession, errors: DataFrame) -> str:
+    """Write failed requests with their status and message to a new folder, and name it in the log."""
+    path = work_path(spark, "failed-requests")
+    errors.write.parquet(path)
+    log.info("failed range requests are listed in %s", path)
+    return path
+
+
+def failed_series_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests to send again: those that failed, with the message each response gave."""
+    load = tables(spark, tables_dir)
+    return src.keyed_range_scan(load("series_responses"))[1]
+
+
 def load_keyed_series(spark: SparkSession, tables_dir: str,
                       export_path: str | None = None) -> DataFrame:
     """Latest successful series per key, written as one CSV per key."""
     load = tables(spark, tables_dir)
     recs, errors = src.latest_series(load("series_responses"))
-    failures = errors.count()
-    log.info("%d failed requests", failures)
+    _store_failures(spark, errors)
     path = export_path or work_path(spark, "series-csv")
     csvio.write_csv(recs, path, partition_by=["data_id"], one_file_per_key=True)
     return recs

@@ -60,7 +60,7 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     out = _with_bom_header(out.select(*data_cols, *copies), data_cols[0])
     writer = out.write.mode(mode).options(**WRITE_OPTIONS)
     if copies:
-        writer = writer.partitionBy(*copies)
+        writer = writer.partitionBy(*copies).option("partitionOverwriteMode", "dynamic")
     writer.csv(path)
 
 

@@ -13,6 +13,7 @@ import logging
 import uuid
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ class Warehouse:
         if partition_by:
             # The rename moves the files; partition locations are found again.
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-        rows = int(seen.get["rows"])
+        rows = observed_rows(seen)
         log.info("replaced %s with %d rows", self.qualified(table), rows)
         return rows
 
@@ -100,10 +101,21 @@ class Warehouse:
         """
         counted, seen = _counting(df)
         writer = _balanced(counted, partition_by).write.mode("append").format("parquet")
-        if partition_by and not self.exists(table):
+        if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self.qualified(table))
-        return int(seen.get["rows"])
+        return observed_rows(seen)
+
+    def replace_load(self, table: str, df: DataFrame, load: str) -> int:
+        """Store ``df`` as the rows of one ``load``, creating the table if absent.
+
+        Rows of other loads stay; storing a load again replaces its own rows.
+        Returns the number of rows stored.
+        """
+        named = df.withColumn("load_id", F.lit(load))
+        if self.exists(table):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (load_id = '{load}')")
+        return self.append(table, named, ("load_id",))
 
     def write_guarded(self, table: str, df: DataFrame, mode: str) -> None:
         """``if_absent``: only when the table does not exist.
@@ -152,6 +164,14 @@ class Warehouse:
         return [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
 
 
+def observed_rows(seen: Observation) -> int:
+    """Rows counted during a write; a plan that turns out empty while it runs reports none."""
+    try:
+        return int(seen.get["rows"])
+    except Py4JJavaError:
+        return 0
+
+
 def _counting(df: DataFrame) -> tuple[DataFrame, Observation]:
     """``df`` with an observed row count, read after the action that runs it."""
     seen = Observation()

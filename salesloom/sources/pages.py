@@ -59,10 +59,16 @@ def rejected_pages(pages: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def once_per_page(pages: DataFrame) -> DataFrame:
-    """Each (run_id, page) once: a page landed twice keeps its lowest page_id."""
+    """Each (run_id, page) once: a page landed twice keeps its lowest page_id.
+
+    The few surplus landings are found on the key columns alone and taken out
+    by an anti-join, so that finding them never moves a page body.
+    """
     first = Window.partitionBy("run_id", "page").orderBy("page_id")
-    return (pages.withColumn("_landing", F.row_number().over(first))
-            .filter(F.col("_landing") == 1).drop("_landing"))
+    surplus = (pages.select("run_id", "page", "page_id")
+               .withColumn("_landing", F.row_number().over(first))
+               .filter(F.col("_landing") > 1).select("page_id"))
+    return pages.join(surplus, "page_id", "left_anti").select(pages.columns)
 
 
 # Envelope reduced to item ids: parsing only what is read keeps the scan cheap.
@@ -71,22 +77,9 @@ ID_ENVELOPE = nested_struct(("data", nested_struct(("courseData", nested_struct(
                                        ("articleData", nested_struct(("products", _ID_ITEM))))))
 
 
-def spread(pages: DataFrame) -> DataFrame:
-    """Pages spread over every core when the scan yields fewer splits than cores.
-
-    Parsing bodies is the expensive step. A large landing area already splits
-    into many tasks and is left alone; a small one (a single row group, say)
-    would otherwise parse in one task.
-    """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parsed(pages: DataFrame, schema: T.StructType = PAGE_ENVELOPE) -> DataFrame:
     """Pages with ``envelope``, the body parsed under the declared page schema."""
-    return spread(pages).withColumn("envelope", F.from_json("body", schema))
+    return pages.withColumn("envelope", F.from_json("body", schema))
 
 
 def products(envelope: Column, kind: str) -> Column:

@@ -36,7 +36,8 @@ def failed(parsed: DataFrame, require_success_msg: bool = False) -> DataFrame:
     if require_success_msg:
         ok = ok & (F.col("envelope.msg") == "success")
     return parsed.filter(~F.coalesce(ok, F.lit(False))).select(
-        "request_id", "status_code", F.col("envelope.msg").alias("msg"))
+        "request_id", "data_id", "start_date", "end_date", "status_code",
+        F.col("envelope.msg").alias("msg"))
 
 
 def records(parsed_ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -79,11 +80,15 @@ def latest_series(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def series_coverage(responses: DataFrame) -> DataFrame:
-    """Per request key: first and last date, distinct days, requests and records."""
+    """Per request key: first and last date, distinct days, requests and records.
+
+    A response with an empty array is a request without records.
+    """
     ok = succeeded(parsed_responses(responses))
-    recs = records(ok, ["data_id", "request_id"])
+    recs = ok.select("data_id", "request_id", F.explode_outer("envelope.data").alias("rec")).select(
+        "data_id", "request_id", "rec", F.col("rec.date").try_cast("date").alias("date"))
     return recs.groupBy("data_id").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.count_distinct("date").alias("days"),
         F.count_distinct("request_id").alias("requests"),
-        F.count(F.lit(1)).alias("records"))
+        F.count("rec").alias("records"))

@@ -5,22 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from salesloom.session import build_session
 
-SCALES = ("sf0.001", "sf0.01")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def tables_dir(scale: str = "sf0.001") -> str:
-    return os.path.join(data_root(), scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", shuffle_partitions=8)
@@ -29,13 +17,3 @@ def spark():
         session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
-
-
-def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB over the Parquet tables of one folder, each as a view of its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in os.listdir(scale_dir):
-        if name.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{scale_dir}/{name}')")
-    return con

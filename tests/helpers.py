@@ -1,11 +1,34 @@
-"""Bag comparison of Spark results against DuckDB results."""
+"""Input tables, DuckDB over them, and bag comparison of Spark results against DuckDB results."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+SCALES = ("sf0.001", "sf0.01")
+
+
+def data_root() -> str:
+    return os.environ["TEST_DATA_DIR"]
+
+
+def tables_dir(scale: str = "sf0.001") -> str:
+    return os.path.join(data_root(), scale)
+
+
+def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB over the Parquet tables of one folder, each as a view of its name."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name in os.listdir(scale_dir):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{scale_dir}/{name}')")
+    return con
+
 
 def _norm(v, digits: int):
     if v is None:

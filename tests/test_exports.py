@@ -6,7 +6,7 @@ import json
 import os
 import tempfile
 
-from conftest import duck, tables_dir
+from helpers import duck, tables_dir
 from salesloom.plans import catalog, catalog_sql, series
 
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import duck, tables_dir
+from helpers import duck, tables_dir
 from helpers import assert_same_bag
 from salesloom.operators import snapshots as snap
 from salesloom.plans import marts

@@ -7,7 +7,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from conftest import tables_dir
+from helpers import tables_dir
 from salesloom.plans import catalog, facts, marts
 
 

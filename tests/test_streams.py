@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from helpers import normalized
 from salesloom.functions.ordinals import assign_ordinals
 from salesloom.operators import snapshots as snap

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from helpers import tables_dir
 from salesloom.functions.ordinals import assign_ordinals
 from salesloom.operators.normalize import rule_violations, split_conforming
 from salesloom.plans import facts
 from salesloom.plans.tables import append_with_ids, sync_into
 from salesloom.schemas import COURSES, SNAPSHOTS, TableSpec
-from salesloom.sinks import jdbc
 from salesloom.sinks.tables import Warehouse, WriteRefused, upsert_rows
 from salesloom.sources.pages import page_plan
 
@@ -137,17 +135,6 @@ def test_sync_stops_at_first_failure(spark):
     assert store.exists("courses") and not store.exists("course_snapshots")
 
 
-def test_jdbc_round_trip_and_ranges(spark):
-    fact = spark.read.parquet(f"{tables_dir('sf0.001')}/course_snapshots.parquet")
-    url = jdbc.embedded_url(f"t_{uuid.uuid4().hex[:8]}")
-    jdbc.create_table_like(fact, url, "FACT", jdbc.DERBY_DRIVER)
-    jdbc.batched_insert(fact, url, "FACT", 5000, jdbc.DERBY_DRIVER)
-    back = jdbc.read_ranges(spark, url, "FACT", "id", 4, jdbc.DERBY_DRIVER)
-    assert back.rdd.getNumPartitions() == 4
-    assert sorted(r.id for r in back.select("id").collect()) == \
-        sorted(r.id for r in fact.select("id").collect())
-
-
 def test_strict_ingest_refuses_before_writing(spark):
     from salesloom.plans import ingest
     # A made-up landed page for the test whose only item has an over-long id.
@@ -179,3 +166,44 @@ def test_ingest_rerun_changes_nothing(spark):
     assert sorted(map(tuple, store.read("course_snapshots").collect())) == fact
     assert first.snapshots_appended == second.snapshots_appended > 0
     assert min(r.id for r in store.read("course_snapshots").select("id").collect()) == 1001
+
+
+def test_runs_under_one_stamp_keep_each_others_rows(spark):
+    from salesloom.plans import ingest
+    pages = spark.read.parquet(f"{tables_dir('sf0.001')}/api_pages.parquet")
+    halves = [pages.filter(pages.page_id % 2 == rest) for rest in (0, 1)]
+    store = Warehouse.fresh(spark, "t_runs")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        appended = [ingest.ingest_courses(store, half, "https://example.test", T0).snapshots_appended
+                    for half in halves]
+        assert store.read("course_snapshots").count() == sum(appended)
+        rejected = store.read("rejected_course_pages").count()
+        ingest.ingest_courses(store, halves[1], "https://example.test", T0)
+        assert store.read("course_snapshots").count() == sum(appended)
+        assert store.read("rejected_course_pages").count() == rejected
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", mode)
+
+
+def test_backfill_twice_adds_nothing(spark):
+    from salesloom.plans.history import backfill_history
+    folder = tables_dir("sf0.001")
+    store = Warehouse.fresh(spark, "t_backfill")
+    assert backfill_history(spark, folder, store=store).count() > 0
+    stored = store.read("course_snapshots").count()
+    assert backfill_history(spark, folder, store=store).isEmpty()
+    assert store.read("course_snapshots").count() == stored
+
+
+def test_series_requests_without_records_and_failures(spark):
+    from salesloom.sources import series
+    # Made-up responses: one without records, one that failed, one that is no JSON.
+    rows = spark.createDataFrame(
+        [(1, "A", 200, '{"msg":"success","data":[]}'), (2, "A", 402, '{"msg":"limit reached"}'), (3, "B", 200, "<html>")],
+        "request_id long, data_id string, status_code int, body string").selectExpr(
+        "*", "DATE'2024-01-01' AS start_date", "DATE'2024-01-02' AS end_date")
+    assert [(r.data_id, r.requests, r.records) for r in series.series_coverage(rows).collect()] == [("A", 1, 0)]
+    failures = series.keyed_range_scan(rows)[1].orderBy("request_id").collect()
+    assert [(r.request_id, r.msg) for r in failures] == [(2, "limit reached"), (3, None)]
