@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from salesloom.llm.common import text_or_empty
+from salesloom.llm.common import bound_batches, text_or_empty
 from salesloom.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -219,6 +219,7 @@ class WordBpe:
         self.tokens = json.dumps([named.get(i) for i in range(max(named) + 1)])
         self.spec = spark.sparkContext.broadcast(text)
         self.key = path
+        bound_batches(spark)
 
     def encode(self, text: str | Column) -> Column:
         """Array of token ids of the whole text; null and empty texts give an empty array."""

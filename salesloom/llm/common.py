@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -12,6 +12,13 @@ from salesloom.session import work_path
 
 # Sub-groups that one group's rows are spread over before they are numbered.
 GROUP_PARTS = 1024
+# Bytes of text that are handed to a Python worker at once.
+BATCH_BYTES = "8m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound what a Python worker gets at once by bytes: by rows alone, long texts would fill its memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:

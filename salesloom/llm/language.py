@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from pyspark.sql.window import Window
 
-from salesloom.llm.common import text_or_empty
+from salesloom.llm.common import bound_batches, text_or_empty
 from salesloom.session import read_table
 
 UNDETERMINED = "und"
@@ -48,6 +48,7 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
              .where(F.col("n") <= rows))
     picked = (usable.join(F.broadcast(picks), ["lang", "h"])
               .groupBy("lang", "n").agg(F.first("sample").alias("sample")))
+    bound_batches(labelled.sparkSession)
     samples: dict[str, list[str]] = {}
     for row in sorted(picked.collect(), key=lambda r: (r["lang"], r["n"])):
         samples.setdefault(row["lang"], []).append(row["sample"])

@@ -6,7 +6,7 @@ from string import punctuation
 
 import xxhash
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 100_000
 
 
 class WordHashes(dict):
