@@ -16,12 +16,18 @@ from pyspark.sql import types as T
 
 BOM = "\ufeff"
 
+# Files hold nothing for NULL and "" for empty text. Spark's reader takes both as NULL unless
+# empty text has a value of its own; this noncharacter stands for it until the rows are read.
+EMPTY = "\uffff"
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "escape": '"',
     "encoding": "UTF-8",
+    "timestampFormat": TIME_FORMAT,
 }
 
 READ_OPTIONS = {
@@ -31,6 +37,8 @@ READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    "timestampFormat": TIME_FORMAT,
+    "emptyValue": EMPTY,
 }
 
 PARTITION_SUFFIX = "_key"
@@ -40,6 +48,11 @@ def _with_bom_header(df: DataFrame, first: str) -> DataFrame:
     return df.withColumnRenamed(first, BOM + first)
 
 
+def _with_empty_text(df: DataFrame) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(f"`{c}`") == EMPTY, "").otherwise(F.col(f"`{c}`")) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
               one_file_per_key: bool = False, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV with a BOM and header.
@@ -77,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     first = df.columns[0]
     if first.startswith(BOM):
         df = df.withColumnRenamed(first, first[len(BOM):])
-    return df.drop(*[c for c in copies if c in df.columns])
+    return _with_empty_text(df.drop(*[c for c in copies if c in df.columns]))
 
 
 def write_indexed_csv(df: DataFrame, path: str, label: str = "label") -> None:
@@ -91,4 +104,4 @@ def read_indexed_csv(spark: SparkSession, path: str, schema: T.StructType,
                      label: str = "label") -> DataFrame:
     """Read ``write_indexed_csv`` output with ``label`` (bigint) then ``schema``'s columns."""
     full = T.StructType([T.StructField(label, T.LongType())] + list(schema.fields))
-    return spark.read.options(**READ_OPTIONS).schema(full).csv(path)
+    return _with_empty_text(spark.read.options(**READ_OPTIONS).schema(full).csv(path))

@@ -75,3 +75,15 @@ def test_rewriting_one_category_replaces_only_its_files(spark):
     assert rewritten.count() == changed.count()
     assert rewritten.filter(F.col("quantity") != 1.0).count() == 0
     assert back.count() == orders.count()
+
+
+def test_csv_keeps_empty_text_nulls_and_microseconds(spark):
+    import datetime as dt
+
+    from salesloom.sinks import csv as csvio
+    rows = spark.createDataFrame(
+        [("a", "", dt.datetime(2024, 5, 1, 2, 3, 4, 123456)), ("b", None, None), ("", " x,\"y\"\n", None)],
+        "k string, t string, at timestamp")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "odd")
+    csvio.write_csv(rows, path)
+    assert sorted(csvio.read_csv(spark, path, rows.schema).collect()) == sorted(rows.collect())

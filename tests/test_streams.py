@@ -93,3 +93,26 @@ def test_page_ingest_replayed_batch_changes_nothing(spark):
     handler(late, 1)
     assert normalized(handler.dimension("course", COURSES).collect()) == dim
     assert normalized(handler.snapshots().collect()) == snaps
+
+
+def test_page_ingest_takes_kinds_in_any_order_and_stores_rejects(spark):
+    from salesloom.schemas import ARTICLES
+    from salesloom.streaming.ingest import PageIngest
+    folder = tables_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/api_pages.parquet")
+    seeds = {"course": spark.read.parquet(f"{folder}/courses.parquet"),
+             "article": spark.read.parquet(f"{folder}/articles.parquet")}
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    handler = PageIngest(spark, root, seeds, "https://courses-sample.test", DEFAULT_AS_OF, 1000)
+    good = F.col("status_code") == 200
+    handler(pages.filter(~good), 0)
+    assert handler.snapshots().count() == 0
+    assert handler.dimension("course", COURSES).count() == seeds["course"].count()
+    handler(pages.filter(good & (F.col("kind") == "article")), 1)
+    handler(pages.filter(good & (F.col("kind") == "course")), 2)
+    handler(pages.filter(good), 3)
+    assert normalized(handler.dimension("course", COURSES).collect()) == \
+        normalized(ingest_course_pages(spark, folder).collect())
+    assert handler.dimension("article", ARTICLES).count() >= seeds["article"].count()
+    assert handler.snapshots().count() == capture_sales_snapshots(spark, folder).count()
+    assert handler.rejected_pages().count() == pages.filter(~good).count()
