@@ -238,3 +238,19 @@ def weekly_units_gained(trend: DataFrame, days: int = 7) -> DataFrame:
     return trend.select(
         "course_id", DAY,
         F.sum(positive_or_zero("daily_sales")).over(by_date).cast("bigint").alias("units_7d"))
+
+
+def price_change_effect(trend: DataFrame, days: int = 7) -> DataFrame:
+    """For each change of a course's daily price, the units gained just before and just after.
+
+    The ``days`` calendar days up to and including the change count as before,
+    the next ``days`` as after. Falling and missing counts add nothing.
+    """
+    by_course = Window.partitionBy("course_id").orderBy(DAY)
+    by_date = Window.partitionBy("course_id").orderBy(F.unix_date(DAY))
+    gained = F.sum(positive_or_zero("daily_sales"))
+    return (trend.select(
+        "course_id", DAY, F.lag("price").over(by_course).alias("old_price"), F.col("price").alias("new_price"),
+        F.coalesce(gained.over(by_date.rangeBetween(1 - days, 0)), F.lit(0)).cast("bigint").alias("units_before"),
+        F.coalesce(gained.over(by_date.rangeBetween(1, days)), F.lit(0)).cast("bigint").alias("units_after"))
+        .filter(F.col("old_price") != F.col("new_price")))

@@ -29,6 +29,29 @@ SELECT run_id, kind, category,
 FROM p WHERE lim > 0 AND cnt > 0
 """
 
+# Completeness of each crawl run, in SQL over crawl_probes and api_pages.
+AUDIT_CRAWL_RUNS_SQL = f"""
+WITH plan AS (SELECT DISTINCT run_id, page FROM ({PAGE_PLAN_SQL})),
+landed AS (
+  SELECT run_id, page, arg_min(items, page_id) FILTER (WHERE status_code = 200) AS items
+  FROM (SELECT *, CASE WHEN json_valid(body) THEN coalesce(json_array_length(
+                    body, '$.data.' || kind || 'Data.products'), 0) ELSE 0 END AS items FROM api_pages)
+  GROUP BY 1, 2),
+c AS (
+  SELECT plan.run_id, count(*) AS planned, count(items) AS good,
+         count(landed.run_id) - count(items) AS failed, count(*) - count(landed.run_id) AS missing,
+         CAST(coalesce(sum(items), 0) AS BIGINT) AS found
+  FROM plan LEFT JOIN landed ON landed.run_id = plan.run_id AND landed.page = plan.page GROUP BY 1),
+p AS (
+  SELECT run_id, kind, category, CASE WHEN json_valid(body) THEN TRY_CAST(
+           json_extract(body, '$._metadata.count') AS BIGINT) END AS listed FROM crawl_probes)
+SELECT p.run_id, kind, category, coalesce(planned, 0) AS planned_pages, coalesce(good, 0) AS good_pages,
+       coalesce(failed, 0) AS failed_pages, coalesce(missing, 0) AS missing_pages, listed AS listed_items,
+       coalesce(found, 0) AS found_items,
+       coalesce(coalesce(failed + missing, 0) = 0 AND coalesce(found, 0) >= listed, false) AS complete
+FROM p LEFT JOIN c ON c.run_id = p.run_id
+"""
+
 # Status split of landed pages, in SQL over api_pages.
 PAGE_STATUS_SPLIT_SQL = """
 SELECT page_id, run_id, kind, category, page, status_code, status_code = 200 AS accepted
@@ -60,6 +83,12 @@ def page_plan(spark: SparkSession, tables_dir: str, first_page: int = 1) -> Data
     return src.page_plan(load("crawl_probes"), first_page)
 
 
+def audit_crawl_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages planned, fetched, failed and missing, and items found, for every crawl run."""
+    load = tables(spark, tables_dir)
+    return src.audit_runs(load("crawl_probes"), load("api_pages"))
+
+
 def page_status_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed page with ``accepted`` = status 200."""
     load = tables(spark, tables_dir)

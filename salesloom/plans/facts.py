@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salesloom.operators import catalog as cat
 from salesloom.operators import snapshots as snap
-from salesloom.operators.normalize import rule_violations
+from salesloom.operators.normalize import require_conforming, rule_violations, split_conforming
 from salesloom.plans.common import DEFAULT_TODAY, tables
 from salesloom.schemas import COURSES
 from salesloom.sinks.tables import Warehouse, upsert_rows
@@ -291,10 +291,22 @@ def course_update_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.column_changes(load("courses"), load("course_updates"))
 
 
-def conform_courses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every upsert row with the names of the declared rules it breaks."""
-    load = tables(spark, tables_dir)
-    return load("course_updates").select("seq", "id", rule_violations(COURSES).alias("failed"))
+def conform_courses(spark: SparkSession, tables_dir: str, store: Warehouse | None = None,
+                    strict: bool = False) -> DataFrame:
+    """Every upsert row with the names of the declared rules it breaks.
+
+    With a ``store``, conforming rows replace its table ``conforming_courses``
+    and the others ``rejected_courses``. With ``strict``, any row that breaks a
+    rule raises ``NonConformingRows`` before anything is written.
+    """
+    updates = tables(spark, tables_dir)("course_updates")
+    if strict:
+        require_conforming(updates, COURSES)
+    if store:
+        good, bad = split_conforming(updates, COURSES)
+        store.overwrite("conforming_courses", good)
+        store.overwrite("rejected_courses", bad)
+    return updates.select("seq", "id", rule_violations(COURSES).alias("failed"))
 
 
 def upsert_courses(spark: SparkSession, tables_dir: str,

@@ -125,3 +125,31 @@ def explode_envelope(pages: DataFrame) -> DataFrame:
                  F.transform(products(env, "article"), lambda a: a["_id"])))
     return p.select(*PAGE_KEYS, F.posexplode(ids).alias("position", "item_id")) \
         .select("page_id", "run_id", "kind", "category", "page", "position", "item_id")
+
+
+def audit_runs(probes: DataFrame, pages: DataFrame) -> DataFrame:
+    """Completeness of each crawl run: planned pages by outcome, items found and items listed.
+
+    A planned page is good if any landing of it has status 200, failed if it
+    only landed otherwise, and missing if it never landed. Items are counted on
+    the good landing with the lowest page_id; only counts are shuffled.
+    """
+    envelope = F.col("envelope")
+    items = F.when(F.col("kind") == "course", F.array_size(products(envelope, "course"))) \
+        .otherwise(F.array_size(products(envelope, "article")))
+    landed = (parsed(pages, ID_ENVELOPE)
+              .select("run_id", "page", F.when(F.col("status_code") == 200, F.struct(
+                  "page_id", F.coalesce(items, F.lit(0)).alias("items"))).alias("good"))
+              .groupBy("run_id", "page").agg(F.min("good").alias("good"), F.lit(True).alias("landed")))
+    good, seen = F.col("good").isNotNull(), F.col("landed").isNotNull()
+    counts = (page_plan(probes).select("run_id", "page").distinct()
+              .join(landed, ["run_id", "page"], "left").groupBy("run_id")
+              .agg(F.count(F.lit(1)).alias("planned_pages"), F.count_if(good).alias("good_pages"),
+                   F.count_if(seen & ~good).alias("failed_pages"), F.count_if(~seen).alias("missing_pages"),
+                   F.coalesce(F.sum("good.items"), F.lit(0)).alias("found_items")))
+    listed = F.from_json("body", PROBE_ENVELOPE)["_metadata"]["count"].cast("bigint")
+    complete = (F.col("failed_pages") + F.col("missing_pages") == 0) & (F.col("found_items") >= F.col("listed_items"))
+    return (probes.select("run_id", "kind", "category", listed.alias("listed_items"))
+            .join(counts, "run_id", "left").fillna(0, counts.columns[1:])
+            .select("run_id", "kind", "category", "planned_pages", "good_pages", "failed_pages", "missing_pages",
+                    "listed_items", "found_items", F.coalesce(complete, F.lit(False)).alias("complete")))

@@ -207,3 +207,18 @@ def test_series_requests_without_records_and_failures(spark):
     assert [(r.data_id, r.requests, r.records) for r in series.series_coverage(rows).collect()] == [("A", 1, 0)]
     failures = series.keyed_range_scan(rows)[1].orderBy("request_id").collect()
     assert [(r.request_id, r.msg) for r in failures] == [(2, "limit reached"), (3, None)]
+
+
+def test_conforming_rows_are_split_and_strict_mode_writes_nothing(spark):
+    import pytest
+
+    from salesloom.operators.normalize import NonConformingRows
+    from salesloom.plans.facts import conform_courses
+    store = Warehouse.fresh(spark, "conform")
+    with pytest.raises(NonConformingRows):
+        conform_courses(spark, tables_dir("odd"), store, strict=True)
+    assert not store.exists("conforming_courses")
+    checked = conform_courses(spark, tables_dir("odd"), store)
+    broken = checked.filter("size(failed) > 0").count()
+    assert broken == store.read("rejected_courses").count() > 0
+    assert store.read("conforming_courses").count() == checked.count() - broken
