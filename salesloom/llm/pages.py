@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -60,42 +61,69 @@ class Block(NamedTuple):
     in_main: bool
 
 
-class Container(NamedTuple):
+@dataclass(eq=False, slots=True)
+class Container:
+    """``noise`` tells what its name says; ``hidden`` parts and comments are never the article."""
+
     tag: str
     branch: str
-    in_main: bool
-    left_out: bool
+    around: Container | None = None
+    in_main: bool = False
+    noise: bool = False
+    hidden: bool = False
+    size: int = 0
+
+    def line(self) -> Iterator[Container]:
+        """The container and all around it."""
+        at: Container | None = self
+        while at:
+            yield at
+            at = at.around
+
+    def left_out(self) -> bool:
+        return any(c.noise or c.hidden for c in self.line())
 
 
 def opened(tag: str, attributes: str, around: Container) -> Container:
     """The container that a start tag opens."""
-    names = sorted({w for m in NAMES.finditer(attributes) for w in NAME_WORD.findall((m[1] or m[2] or m[3] or "").lower())})
-    words = set(names)
-    if tag in MAIN:
-        noise = bool(words & COMMENT_WORDS)
-    elif tag == "body":
-        noise = False
-    else:
-        noise = (tag in LEFT_OUT or bool(words & NOISE_WORDS)
-                 or (not around.in_main and (tag == "header" or bool(words & HEAD_WORDS))))
-    left_out = around.left_out or noise or bool(HIDDEN.search(attributes))
+    named = [(m[1] or m[2] or m[3] or "").lower() for m in NAMES.finditer(attributes)]
+    whole = {name for names in named for name in names.split()}
+    names = sorted({w for n in named for w in NAME_WORD.findall(n)})
+    noise = tag not in MAIN and tag != "body" and (
+        tag in LEFT_OUT or bool(whole & NOISE_WORDS)
+        or (not around.in_main and (tag == "header" or bool(whole & HEAD_WORDS))))
+    hidden = bool(HIDDEN.search(attributes)) or (tag != "body" and bool(whole & COMMENT_WORDS))
     branch = "" if tag in MAIN else f"{around.branch}/{tag}.{'.'.join(names)}" if names or not around.in_main else around.branch
-    return Container(tag, branch, around.in_main or (tag in MAIN and not left_out), left_out)
+    return Container(tag, branch, around, around.in_main or tag in MAIN, noise, hidden)
+
+
+def keep_article(found: list[tuple[Container, str]]) -> None:
+    """Keep the containers around the page's largest article, whatever their names say, if it outweighs the other text."""
+    for container, text in found:
+        for c in container.line():
+            c.size += len(text)
+    articles = {c for container, _ in found for c in container.line() if c.tag in MAIN and not any(u.hidden for u in c.line())}
+    article = max(articles, key=lambda c: c.size, default=None)
+    if article and article.left_out():
+        if article.size > sum(len(text) for container, text in found if not container.left_out()):
+            for c in article.line():
+                c.noise = False
 
 
-def blocks_of(html: str) -> Iterator[Block]:
+def blocks_of(html: str) -> list[Block]:
     """Blocks of text in page order, without those in containers that are left out by name.
 
     Missing and stray end tags are forgiven: an end tag closes up to its start
     tag if there is one, and is ignored otherwise.
     """
-    stack, text, at = [Container("", "", False, False)], [], 0
+    stack, text, at = [Container("", "")], [], 0
+    found_blocks: list[tuple[Container, str]] = []
 
-    def block() -> Iterator[Block]:
+    def block() -> None:
         joined = " ".join("".join(text).split())
         text.clear()
-        if joined and not stack[-1].left_out:
-            yield Block(stack[-1].branch, joined, stack[-1].in_main)
+        if joined:
+            found_blocks.append((stack[-1], joined))
 
     while found := TAG.search(html, at):
         text.append(unescape(html[at:found.start()]))
@@ -106,25 +134,28 @@ def blocks_of(html: str) -> Iterator[Block]:
                 end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
                 at = end.end() if end else len(html) if tag in ("script", "style") else at
         elif tag in CONTAINERS:
-            yield from block()
+            block()
             if not closing:
                 stack.append(opened(tag, found[3], stack[-1]))
             elif tag in [c.tag for c in stack]:
                 while stack.pop().tag != tag:
                     pass
         elif tag in BLOCKS:
-            yield from block()
+            block()
         elif tag in SPACES:
             text.append(" ")
     text.append(unescape(html[at:]))
-    yield from block()
+    block()
+    keep_article(found_blocks)
+    return [Block(c.branch, joined, c.in_main) for c, joined in found_blocks if not c.left_out()]
 
 
 def main_text(html: str, unimportant: set[str]) -> str:
-    """The page's blocks, one per line: those of its articles if it marks any, without unimportant branches."""
+    """The page's blocks, one per line, without unimportant branches: those of its articles where they hold most of its text."""
     blocks = [b for b in blocks_of(html) if b.branch not in unimportant]
     marked = [b for b in blocks if b.in_main]
-    return "\n".join(b.text for b in marked or blocks)
+    most = 2 * sum(len(b.text) for b in marked) > sum(len(b.text) for b in blocks)
+    return "\n".join(b.text for b in (marked if most else blocks))
 
 
 PARTS = StructType([StructField("branch", StringType()), StructField("layout", LongType()), StructField("text", LongType())])
