@@ -10,7 +10,7 @@ and is removed from each page.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -54,7 +54,7 @@ NAME_WORD = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """One block of text; ``branch`` names its containers, or is empty right inside the article."""
+    """One block of text; ``branch`` names its containers."""
 
     branch: str
     text: str
@@ -93,7 +93,7 @@ def opened(tag: str, attributes: str, around: Container) -> Container:
         tag in LEFT_OUT or bool(whole & NOISE_WORDS)
         or (not around.in_main and (tag == "header" or bool(whole & HEAD_WORDS))))
     hidden = bool(HIDDEN.search(attributes)) or (tag != "body" and bool(whole & COMMENT_WORDS))
-    branch = "" if tag in MAIN else f"{around.branch}/{tag}.{'.'.join(names)}" if names or not around.in_main else around.branch
+    branch = f"/{tag}" if tag in MAIN else f"{around.branch}/{tag}.{'.'.join(names)}" if names or not around.in_main else around.branch
     return Container(tag, branch, around, around.in_main or tag in MAIN, noise, hidden)
 
 
@@ -150,9 +150,19 @@ def blocks_of(html: str) -> list[Block]:
     return [Block(c.branch, joined, c.in_main) for c, joined in found_blocks if not c.left_out()]
 
 
-def main_text(html: str, unimportant: set[str]) -> str:
-    """The page's blocks, one per line, without unimportant branches: those of its articles where they hold most of its text."""
-    blocks = [b for b in blocks_of(html) if b.branch not in unimportant]
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) >> 1
+
+
+def main_text(html: str, unimportant: set[str], repeated: Set[int] = frozenset()) -> str:
+    """The page's blocks, one per line, without unimportant branches and ``repeated`` texts (hashes).
+
+    Marked articles stand for the page where they hold most of its text. A page
+    that has nothing but repeated texts keeps them.
+    """
+    known = [b for b in blocks_of(html) if b.branch not in unimportant]
+    blocks = [b for b in known if text_hash(b.text) not in repeated] if repeated else known
+    blocks = blocks or known
     marked = [b for b in blocks if b.in_main]
     most = 2 * sum(len(b.text) for b in marked) > sum(len(b.text) for b in blocks)
     return "\n".join(b.text for b in (marked if most else blocks))
@@ -170,14 +180,15 @@ def _parts(pages: pa.Array) -> pa.Array:
         for block in blocks_of(page.as_py()):
             if block.branch:
                 branches.setdefault(block.branch, []).append(block.text)
-        rows.append([{"branch": b, "layout": len(texts), "text": xxhash.xxh3_64_intdigest(t) >> 1}
+        rows.append([{"branch": b, "layout": len(texts), "text": text_hash(t)}
                      for b, texts in branches.items() for t in texts])
     return pa.array(rows, pa.list_(pa.struct([("branch", pa.string()), ("layout", pa.int64()), ("text", pa.int64())])))
 
 
 @arrow_udf(StringType())
-def _main_texts(pages: pa.Array, unimportant: pa.Array) -> pa.Array:
-    return pa.array([main_text(p.as_py(), set(u.as_py() or ())) for p, u in zip(pages, unimportant)], pa.string())
+def _main_texts(pages: pa.Array, unimportant: pa.Array, repeated: pa.Array) -> pa.Array:
+    return pa.array([main_text(p.as_py(), set(u.as_py() or ()), set(r.as_py() or ()))
+                     for p, u, r in zip(pages, unimportant, repeated)], pa.string())
 
 
 def host_of(url: str) -> Column:
@@ -186,28 +197,33 @@ def host_of(url: str) -> Column:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Branches of low importance per site, from ``pages`` (host, html): (host, branches).
+    """Branches of low importance per site, from ``pages`` (host, html): (host, branches, repeated).
 
     A text that stands on k of a site's m distinct pages has importance
     1 - log k / log m, and a branch that of its most telling text. The layouts
     of a branch weigh in with their entropy over the pages, the more the more
-    layouts there are.
+    layouts there are. ``repeated`` has the texts of low importance by themselves,
+    such as a notice among the paragraphs of every article.
     """
     parts = (pages.where("host <> ''").select("host", F.xxhash64("html").alias("page"), F.explode(_parts("html")).alias("p"))
              .select("host", "page", "p.*").distinct())
     sizes = (pages.select("host", F.xxhash64("html").alias("page")).distinct().groupBy("host")
              .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    texts = (parts.groupBy("host", "branch", "text").agg(F.countDistinct("page").alias("k"))
-             .groupBy("host", "branch").agg(F.min("k").alias("k")))
+    counted = saved(parts.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("k")), "texts")
+    texts = counted.groupBy("host", "branch").agg(F.min("k").alias("k"))
     layouts = (parts.select("host", "branch", "layout", "page").distinct().groupBy("host", "branch", "layout")
                .agg(F.count(F.lit(1)).alias("n")).groupBy("host", "branch")
                .agg(F.count(F.lit(1)).alias("layouts"), F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("nlogn")))
     entropy = (F.log("all") - F.col("nlogn") / F.col("all")) / F.log("pages")
     telling = 1 - F.log("k") / F.log("pages")
     share = F.pow(F.lit(TEXT_WEIGHT), F.col("layouts"))
-    return (texts.join(layouts, ["host", "branch"]).join(sizes, "host")
-            .where((1 - share) * entropy + share * telling < LEAST_IMPORTANCE)
-            .groupBy("host").agg(F.collect_set("branch").alias("branches")))
+    branches = (texts.join(layouts, ["host", "branch"]).join(sizes, "host")
+                .where((1 - share) * entropy + share * telling < LEAST_IMPORTANCE)
+                .groupBy("host").agg(F.collect_set("branch").alias("branches")))
+    repeated = (counted.where(F.col("k") >= LEAST_PAGES).join(sizes, "host").where(telling < LEAST_IMPORTANCE)
+                .groupBy("host").agg(F.collect_set("text").alias("repeated")))
+    return branches.join(repeated, "host", "full").select(
+        "host", F.coalesce("branches", F.array().cast("array<string>")).alias("branches"), "repeated")
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +235,6 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id", "url", host_of("url").alias("host"), text_or_empty("html").alias("html"))
     branches = saved(unimportant_branches(pages), "branches")
-    text = _main_texts("html", "branches")
+    text = _main_texts("html", "branches", "repeated")
     return (pages.join(branches, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
