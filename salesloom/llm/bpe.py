@@ -10,10 +10,9 @@ import json
 import os
 import re
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +25,10 @@ from salesloom.llm.common import bound_batches, text_or_empty
 from salesloom.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Chunks kept per worker, and the longest chunk worth keeping.
-KEPT_CHUNKS, KEPT_LENGTH = 250_000, 64
+# Chunks and letters kept per worker; beyond either, a worker starts to collect them anew.
+KEPT_CHUNKS, KEPT_LETTERS = 500_000, 16_000_000
+# Letters of text that are encoded at once.
+PART_LETTERS = 2_000_000
 # Widths of the arrays that short words are merged in; longer words are merged through a heap.
 WIDTHS = (8, 16, 32, 64)
 NO_RANK = np.iinfo(np.int32).max
@@ -83,9 +84,9 @@ class Merges:
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in ranks], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.pair_ranks = pairs[order], order.astype(np.int32)
-        # One object per id, shared by all words that are kept.
-        self.numbers = np.arange(max(ids.values()) + 1).astype(object)
         self.merged = np.array([ids[a + b] for a, b in ranks], np.int32)
+        # Ranks of all pairs of bytes, inside a word and at its end.
+        self.inner_ranks, self.final_ranks = (self.rank(self.inner[:, None], right) for right in (self.inner, self.final))
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Ranks of pairs of parts; ``NO_RANK`` where there is no merge or no part (-1)."""
@@ -93,17 +94,20 @@ class Merges:
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pair, self.pair_ranks[at], NO_RANK)
 
-    def merge(self, words: list[bytes], width: int) -> list[list[int]]:
-        """Token ids of words of at most ``width`` bytes."""
+    def merge(self, words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words of at most ``width`` bytes, one word after the other, and their numbers."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        columns = np.arange(width + 1)
-        parts = np.full((len(words), width + 1), -1, np.int32)
-        parts[columns < sizes[:, None]] = self.inner[np.frombuffer(b"".join(words), np.uint8)]
-        last = np.frombuffer(bytes(w[-1] for w in words), np.uint8)
-        parts[np.arange(len(words)), sizes - 1] = self.final[last]
+        columns, rows = np.arange(width + 1), np.arange(len(words))
+        letters = np.zeros((len(words), width + 1), np.uint8)
+        letters[columns < sizes[:, None]] = np.frombuffer(b"".join(words), np.uint8)
+        parts = np.where(columns < sizes[:, None], self.inner[letters], np.int32(-1))
+        parts[rows, sizes - 1] = self.final[letters[rows, sizes - 1]]
         ranks = np.full(parts.shape, NO_RANK, np.int32)
-        ranks[:, :-1] = self.rank(parts[:, :-1], parts[:, 1:])
-        done, rows = parts.copy(), np.arange(len(words))
+        ranks[:, :-1] = np.where(columns[:-1] < sizes[:, None] - 2, self.inner_ranks[letters[:, :-1], letters[:, 1:]], NO_RANK)
+        longer = sizes > 1
+        at = sizes[longer] - 2
+        ranks[rows[longer], at] = self.final_ranks[letters[rows[longer], at], letters[rows[longer], at + 1]]
+        done = parts.copy()
         while len(rows):
             at = ranks.argmin(1)
             least = ranks[np.arange(len(rows)), at]
@@ -120,15 +124,22 @@ class Merges:
             each, at = each[inner], at[inner]
             ranks[each, at - 1] = self.rank(parts[each, at - 1], parts[each, at])
         kept = done >= 0
-        flat, ends = self.numbers[done[kept]].tolist(), np.cumsum(kept.sum(1)).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends)]
+        return done[kept], kept.sum(1)
 
 
-class Vocabulary(dict):
-    """Maps chunks of normalised text, as they stand between white space, to their token ids."""
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ``sizes`` numbers from each of the ``starts`` on, one range after the other."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+class Vocabulary:
+    """Token ids of chunks of normalised text, as they stand between white space.
+
+    All ids lie in one array. ``places`` maps a chunk (or the id of a special
+    token) to its number, and ``bounds`` says where that chunk's ids begin and end.
+    """
 
     def __init__(self, spec: dict) -> None:
-        super().__init__()
         model = spec["model"]
         self.ids, self.suffix = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
@@ -138,42 +149,76 @@ class Vocabulary(dict):
         self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
-
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        """Chunks too long to keep are encoded whenever they occur."""
-        return tuple(chain.from_iterable(map(self._long_word, self.words.findall(chunk))))
-
-    def _long_word(self, word: str) -> list[int]:
+        self.forget()
+
+    def forget(self) -> None:
+        """Start again with the special tokens only."""
+        special = sorted(self.special.values())
+        self.places: dict[str | int, int] = {token: i for i, token in enumerate(special)}
+        self.pool, self.bounds, self.held = np.array(special, np.int32), np.arange(len(special) + 1), 0
+
+    def words_of(self, chunk: str) -> list[str]:
+        """The words that are merged by themselves; most chunks are one word with at most one sign behind it."""
+        if chunk.isalpha():
+            return [chunk]
+        if chunk[-1:] in ".,:;!?" and chunk[:-1].isalpha():
+            return [chunk[:-1], chunk[-1]]
+        return self.words.findall(chunk)
+
+    def long_word(self, word: str) -> list[int]:
         spelled = "".join(self.letters[b] for b in word.encode())
         bounds = [*range(len(spelled)), len(spelled) + len(self.suffix)]
         return [self.ids[part] for part in merge_by_heap(spelled + self.suffix, bounds, self.ranks)]
 
+    def add(self, chunks: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks))))
+        self.pool = np.concatenate([self.pool, ids], dtype=np.int32)
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
+        self.held += sum(map(len, chunks))
+
     def learn(self, chunks: set[str]) -> None:
-        """Encode the chunks not met before, all at once."""
-        if len(self) > KEPT_CHUNKS:
-            self.clear()
-        new = [c for c in chunks if c not in self and len(c) <= KEPT_LENGTH]
-        words = [self.words.findall(c) for c in new]
-        ids: dict[str, list[int]] = dict.fromkeys(chain.from_iterable(words))
-        by_width: dict[int, list[str]] = {}
-        for word in ids:
-            size = len(word.encode())
-            by_width.setdefault(next((w for w in WIDTHS if size <= w), 0), []).append(word)
-        for width, own in by_width.items():
-            found = self.merges.merge([w.encode() for w in own], width) if width else map(self._long_word, own)
-            ids.update(zip(own, found))
-        for chunk, own in zip(new, words):
-            self[chunk] = tuple(ids[own[0]] if len(own) == 1 else chain.from_iterable(map(ids.__getitem__, own)))
-
-    def encode(self, texts: list[str]) -> list[Iterator[int]]:
-        """Ids of every text; strings of special tokens count as those tokens."""
-        split = [[piece if piece in self.special else chunks_of(piece) for piece in
-                  (self.special_split.split(text) if self.special and "<" in text else (text,))]
-                 for text in texts]
-        self.learn({c for pieces in split for piece in pieces if isinstance(piece, list) for c in piece})
-        return [chain.from_iterable((self.special[piece],) if isinstance(piece, str)
-                                    else chain.from_iterable(map(self.__getitem__, piece)) for piece in pieces)
-                for pieces in split]
+        """Encode new chunks, all at once. Every word counts as a chunk too."""
+        split = {chunk: self.words_of(chunk) for chunk in chunks}
+        words = [w for w in set(chain.from_iterable(split.values())) if w not in self.places]
+        width = np.searchsorted(WIDTHS, np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+        for number in np.unique(width).tolist():
+            own = [words[i] for i in np.flatnonzero(width == number)]
+            if number < len(WIDTHS):
+                self.add(own, *self.merges.merge([w.encode() for w in own], WIDTHS[number]))
+            else:
+                found = [self.long_word(w) for w in own]
+                self.add(own, np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64))
+        joined = [chunk for chunk in split if chunk not in self.places]
+        parts = np.fromiter((self.places[w] for chunk in joined for w in split[chunk]), np.int64)
+        sizes = self.bounds[parts + 1] - self.bounds[parts]
+        ends = np.cumsum(np.fromiter((len(split[chunk]) for chunk in joined), np.int64, len(joined)))
+        self.add(joined, self.pool[spans(self.bounds[parts], sizes)], np.diff(np.r_[0, np.cumsum(sizes)][np.r_[0, ends]]))
+
+    def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and sizes of all chunks' ids in the pool, and the number of ids up to each text's end."""
+        chunks: list[str | int] = []
+        ends = [0]
+        for text in texts:
+            if self.special and "<" in text:  # strings of special tokens count as those tokens
+                for piece in self.special_split.split(text):
+                    chunks.extend((self.special[piece],) if piece in self.special else chunks_of(piece))
+            else:
+                chunks.extend(chunks_of(text))
+            ends.append(len(chunks))
+        if len(self.places) > KEPT_CHUNKS or self.held > KEPT_LETTERS:
+            self.forget()
+        at = np.fromiter(map(self.places.get, chunks, repeat(-1)), np.int64, len(chunks))
+        new = np.flatnonzero(at < 0).tolist()
+        self.learn({chunks[i] for i in new})
+        at[new] = [self.places[chunks[i]] for i in new]
+        starts = self.bounds[at]
+        sizes = self.bounds[at + 1] - starts
+        return starts, sizes, np.r_[0, np.cumsum(sizes)][ends]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one text after the other, and where each text's ids end (from 0 on)."""
+        starts, sizes, ends = self.look_up(texts)
+        return self.pool[spans(starts, sizes)], ends
 
 
 def chunks_of(text: str) -> list[str]:
@@ -187,16 +232,23 @@ def chunks_of(text: str) -> list[str]:
     return text.split()
 
 
-def slices(texts: pa.Array, rows: int = 256) -> Iterator[list[str]]:
-    """The texts in lists of a few rows, which bounds what is held as Python objects."""
-    for at in range(0, len(texts), rows):
-        yield texts.slice(at, rows).to_pylist()
+def text_parts(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in lists of about ``PART_LETTERS`` letters, which bounds what is held as Python objects."""
+    part, letters = [], 0
+    for text in texts:
+        part.append(text.as_py())
+        letters += len(part[-1])
+        if letters >= PART_LETTERS:
+            yield part
+            part, letters = [], 0
+    if part:
+        yield part
 
 
 _loaded: dict[str, Vocabulary] = {}
 
 
-def _vocabulary(key: str, spec) -> Vocabulary:
+def vocabulary_of(key: str, spec) -> Vocabulary:
     """One vocabulary per worker process and file."""
     if key not in _loaded:
         _loaded[key] = Vocabulary(json.loads(spec.value))
@@ -226,13 +278,12 @@ class WordBpe:
         key, spec = self.key, self.spec
 
         def ids_of(texts: pa.Array) -> pa.Array:
-            vocabulary, flat, ends = _vocabulary(key, spec), array("i"), [0]
-            for own in slices(texts):
-                for ids in vocabulary.encode(own):
-                    flat.extend(ids)
-                    ends.append(len(flat))
-            return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                            pa.array(np.frombuffer(flat, np.int32)))
+            vocabulary, flat, ends = vocabulary_of(key, spec), [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+            for part in text_parts(texts):
+                ids, own = vocabulary.encode(part)
+                flat.append(ids)
+                ends.append(own[1:] + ends[-1][-1])
+            return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), pa.array(np.concatenate(flat)))
 
         # Marked non-deterministic so that a later step reads the ids instead of encoding again.
         return arrow_udf(ids_of, "array<int>").asNondeterministic()(text_or_empty(text))
@@ -242,9 +293,8 @@ class WordBpe:
         key, spec = self.key, self.spec
 
         def lengths(texts: pa.Array) -> pa.Array:
-            vocabulary = _vocabulary(key, spec)
-            return pa.array([sum(1 for _ in ids) for own in slices(texts) for ids in vocabulary.encode(own)],
-                            pa.int64())
+            vocabulary = vocabulary_of(key, spec)
+            return pa.array([n for part in text_parts(texts) for n in np.diff(vocabulary.look_up(part)[2])], pa.int64())
 
         return arrow_udf(lengths, "long")(text_or_empty(text))
 
