@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.columns import (entity_link, flatten_tag_names, parse_iso_timestamp,
                                          to_price, whole_int)
-from salesloom.schemas import TableSpec
+from salesloom.schemas import SNAPSHOTS, TableSpec
 
 # Order in which catalogue items are applied: later items win.
 ITEM_ORDER = ["captured_at", "category", "run_id", "page", "position"]
@@ -133,8 +133,8 @@ def raw_course_rows(items: DataFrame, base_url: str) -> DataFrame:
 
 
 def snapshot_rows(items: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """One sales snapshot per course item with an id, keeping the item order keys."""
-    return (items.filter(_i("_id").isNotNull())
+    """One sales snapshot per course item whose id the fact can hold, keeping the item order keys."""
+    return (items.filter(F.length(_i("_id")) <= SNAPSHOTS.max_lengths["course_id"])
             .select(*ITEM_ORDER,
                     _i("_id").alias("course_id"),
                     to_price(_i("price")).alias("price"),
@@ -143,6 +143,13 @@ def snapshot_rows(items: DataFrame, as_of: dt.datetime) -> DataFrame:
                     F.lit(as_of).cast("timestamp").alias("uploaded_at")))
 
 
+def snapshot_rejects(items: DataFrame) -> DataFrame:
+    """Course items that give no snapshot, as their id is missing or too long."""
+    failed = F.when(_i("_id").isNull(), "course_id_null").otherwise("course_id_too_long")
+    return (items.filter(F.coalesce(F.length(_i("_id")) > SNAPSHOTS.max_lengths["course_id"], F.lit(True)))
+            .select(*ITEM_ORDER, _i("_id").alias("course_id"), failed.alias("failed")))
+
+
 def rule_violations(spec: TableSpec) -> Column:
     """Names of the spec's rules a row breaks, in declared order (empty when none).
 

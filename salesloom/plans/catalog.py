@@ -156,12 +156,17 @@ def flatten_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def capture_sales_snapshots(spark: SparkSession, tables_dir: str,
                             as_of: dt.datetime = DEFAULT_AS_OF,
                             store: Warehouse | None = None) -> DataFrame:
-    """Append one snapshot per course item on good pages, ids after the fact's maximum."""
+    """Append one snapshot per course item on good pages, ids after the fact's maximum.
+
+    Items whose id is missing or too long are stored in ``rejected_snapshot_items``.
+    """
     load = tables(spark, tables_dir)
     store = store or Warehouse.fresh(spark, "capture")
     pages = load("api_pages")
     run = ingest.load_id(as_of, pages)
     items = ingest.landed_items(pages, "course")
+    rejected = store.replace_load("rejected_snapshot_items", norm.snapshot_rejects(items), run)
+    log.info("%d course items without a usable id", rejected)
     base = current_max_id(load("course_snapshots"))
     ingest.append_snapshots(store, norm.snapshot_rows(items, as_of), run, base)
     return (store.read("course_snapshots")

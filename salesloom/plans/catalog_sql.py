@@ -123,7 +123,7 @@ cap AS (SELECT (SELECT max(id) FROM course_snapshots)
                  + row_number() OVER (ORDER BY captured_at, category, run_id, page, position) AS id,
                {_text('$._id')} AS course_id, {_price('$.price')} AS price,
                {_int('$.numSoldTickets')} AS sold_num, captured_at, {_AS_OF} AS uploaded_at
-        FROM x WHERE {_text('$._id')} IS NOT NULL)"""
+        FROM x WHERE length({_text('$._id')}) <= 50)"""
 
 # Snapshots appended for every course item on good pages.
 CAPTURE_SALES_SNAPSHOTS_SQL = f"WITH {_items('course', True)},{_CAPTURED}\nSELECT * FROM cap"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from salesloom.operators import catalog as cat
 from salesloom.operators import snapshots as snap
 from salesloom.operators.normalize import require_conforming, rule_violations, split_conforming
 from salesloom.plans.common import DEFAULT_TODAY, tables
+from salesloom.plans.ingest import batch_name, seed_table
 from salesloom.schemas import COURSES
 from salesloom.sinks.tables import Warehouse, upsert_rows
 
@@ -167,6 +169,21 @@ SELECT {_COURSE_COLUMNS} FROM w
 """
 
 
+# Columns that a partial course load carries.
+PARTIAL_COLUMNS = ["id", "category", "title", "link", "price", "sold_num"]
+
+# The dimension after a partial load, without uploaded_at: omitted counters are 0, other omitted columns NULL.
+LOAD_PARTIAL_COURSES_SQL = """
+WITH ok AS (SELECT * FROM course_updates
+            WHERE length(id) <= 50 AND coalesce(length(category) <= 100, true)
+              AND coalesce(length(title) <= 500, true) AND coalesce(length(link) <= 500, true)),
+w AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
+SELECT * EXCLUDE (uploaded_at) FROM courses WHERE id NOT IN (SELECT id FROM w)
+UNION ALL BY NAME
+SELECT id, category, title, link, price, sold_num, 0 AS num_rating, 0 AS bookmark_count FROM w
+"""
+
+
 def _as_text_sql(column: str, data_type) -> str:
     if data_type.simpleString() == "timestamp":
         return f"strftime(timezone('UTC', {column}), '%Y-%m-%d %H:%M:%S')"
@@ -311,13 +328,43 @@ def conform_courses(spark: SparkSession, tables_dir: str, store: Warehouse | Non
 
 def upsert_courses(spark: SparkSession, tables_dir: str,
                    store: Warehouse | None = None) -> DataFrame:
-    """Upsert the batch into the course dimension (staged), last row per id wins."""
+    """Upsert the batch into the course dimension (staged), last row per id wins.
+
+    The store's own dimension is updated; one that has none starts from ``courses``.
+    Rows without an id are stored in ``rejected_course_updates``.
+    """
     load = tables(spark, tables_dir)
     store = store or Warehouse.fresh(spark, "upsert")
-    store.overwrite("courses", load("courses"))
+    seed_table(store, "courses", load("courses"))
     batch = load("course_updates")
     rejected = batch.filter(F.col("id").isNull())
-    store.append("rejected_course_updates", rejected)
+    store.replace_load("rejected_course_updates", rejected, batch_name(batch, "seq"))
     merged = upsert_rows(store.read("courses"), batch, "id", ["seq"], COURSES.columns)
     store.overwrite("courses", merged)
     return store.read("courses")
+
+
+def load_partial_courses(spark: SparkSession, tables_dir: str, store: Warehouse | None = None,
+                         as_of: dt.datetime | None = None) -> DataFrame:
+    """Upsert course rows that carry only ``PARTIAL_COLUMNS``; each replaces its whole target row.
+
+    The batch is first inserted into a table that declares defaults, so that
+    omitted counters become 0 and other omitted columns NULL. ``as_of`` stamps the
+    loaded rows and defaults to now. Rows that break a rule on a carried column
+    are stored in ``rejected_partial_courses`` with the rules' names.
+    """
+    load = tables(spark, tables_dir)
+    store = store or Warehouse.fresh(spark, "partial")
+    seed_table(store, "courses", load("courses"))
+    batch = load("course_updates").select("seq", *PARTIAL_COLUMNS)
+    rules = replace(COURSES, max_lengths={c: n for c, n in COURSES.max_lengths.items() if c in PARTIAL_COLUMNS})
+    checked = batch.withColumn("failed", rule_violations(rules))
+    store.replace_load("rejected_partial_courses", checked.filter(F.size("failed") > 0), batch_name(batch, "seq"))
+    winners = upsert_rows(None, checked.filter(F.size("failed") == 0), "id", ["seq"], PARTIAL_COLUMNS)
+    store.drop("partial_courses")
+    store.create_table(COURSES, "partial_courses")
+    stamp = as_of or dt.datetime.now(dt.timezone.utc)
+    store.insert_named("partial_courses", winners.withColumn("uploaded_at", F.lit(stamp).cast("timestamp")))
+    store.overwrite("courses", upsert_rows(store.read("courses"), store.read("partial_courses"), "id", ["uploaded_at"],
+                                           COURSES.columns))
+    return store.read("courses")

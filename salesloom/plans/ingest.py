@@ -46,14 +46,19 @@ class IngestResult:
     snapshots_appended: int = 0
 
 
+def batch_name(rows: DataFrame, key: str) -> str:
+    """Name of a batch of rows, a digest of their keys: the same rows always share it."""
+    digest = rows.agg(F.bit_xor(F.xxhash64(key))).first()[0] or 0
+    return f"{digest & (1 << 64) - 1:016x}"
+
+
 def load_id(as_of: dt.datetime, pages: DataFrame) -> str:
     """Name of one ingestion run: its stamp and a digest of the page ids it reads.
 
     The same pages under the same stamp are a replay and share the name; other
     pages never do, even when two runs have one stamp.
     """
-    digest = pages.agg(F.bit_xor(F.xxhash64("page_id"))).first()[0] or 0
-    return f"{as_of:%Y%m%dT%H%M%S}-{digest & (1 << 64) - 1:016x}"
+    return f"{as_of:%Y%m%dT%H%M%S}-{batch_name(pages, 'page_id')}"
 
 
 def landed_items(pages: DataFrame, kind: str) -> DataFrame:
@@ -154,5 +159,6 @@ def ingest_articles(store: Warehouse, pages: DataFrame, base_url: str,
 
 
 def seed_table(store: Warehouse, table: str, rows: DataFrame) -> None:
-    """Load a table's current state into the store (replacing any earlier copy)."""
-    store.overwrite(table, rows)
+    """Load a table's current state into a store that lacks it; a table already there is kept."""
+    if not store.exists(table):
+        store.overwrite(table, rows)

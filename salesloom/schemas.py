@@ -26,8 +26,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
-    def ddl(self) -> str:
-        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+    def ddl(self, defaults: bool = False) -> str:
+        """Columns and types; with ``defaults``, as a table declares them, with what omitted columns hold."""
+        return ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                         + (" DEFAULT 0" if defaults and f.name in self.zero_defaults else "") for f in self.schema.fields)
 
 
 _SIMPLE = {

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -57,16 +58,16 @@ class Warehouse:
 
     def create_table(self, spec: TableSpec, name: str | None = None,
                      if_not_exists: bool = True) -> None:
-        """Create an empty typed table; strict mode fails when it exists."""
+        """Create an empty typed table with the spec's defaults; strict mode fails when it exists."""
         target = self.qualified(name or spec.name)
         clause = "IF NOT EXISTS " if if_not_exists else ""
         parts = ""
         if spec.partition_by:
             extra = [c for c in spec.partition_by if c not in spec.columns]
-            ddl = spec.ddl() + "".join(f", `{c}` date" for c in extra)
+            ddl = spec.ddl(defaults=True) + "".join(f", `{c}` date" for c in extra)
             parts = " PARTITIONED BY (" + ", ".join(f"`{c}`" for c in spec.partition_by) + ")"
         else:
-            ddl = spec.ddl()
+            ddl = spec.ddl(defaults=True)
         self.spark.sql(f"CREATE TABLE {clause}{target} ({ddl}) USING parquet{parts}")
 
     def drop(self, table: str) -> None:
@@ -117,6 +118,14 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS PARTITION (load_id = '{load}')")
         return self.append(table, named, ("load_id",))
 
+    def insert_named(self, table: str, df: DataFrame) -> None:
+        """Append rows that carry only some of the table's columns; the others get their declared defaults.
+
+        A column that is carried keeps its NULLs.
+        """
+        names = ", ".join(f"`{c}`" for c in df.columns)
+        self.spark.sql(f"INSERT INTO {self.qualified(table)} ({names}) SELECT {names} FROM {{rows}}", rows=df)
+
     def write_guarded(self, table: str, df: DataFrame, mode: str) -> None:
         """``if_absent``: only when the table does not exist.
         ``if_empty``: when absent or holding no rows. Otherwise ``WriteRefused``.
@@ -138,6 +147,14 @@ class Warehouse:
         df.createOrReplaceTempView(name)
         return name
 
+    def store_view(self, view: str, text: str) -> None:
+        """Create or replace a view that other sessions on this catalog can read by name.
+
+        ``text`` is a query over tables of this namespace. Every reading runs it
+        anew, so the view shows the tables' present rows.
+        """
+        self._within(lambda: self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {text}"))
+
     def materialize_view(self, view: str, table: str,
                          partition_by: tuple[str, ...] = ()) -> int:
         """Replace ``table`` with the rows of ``view`` (staged); returns the row count."""
@@ -149,12 +166,19 @@ class Warehouse:
         ``args`` binds named parameters (``:name``) safely. The session's
         current namespace is restored afterwards.
         """
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.namespace)
-        try:
+        def run() -> DataFrame:
             df = self.spark.sql(text, args or {})
             df.schema  # resolve names while this namespace is current
             return df
+
+        return self._within(run)
+
+    def _within(self, run: Callable[[], DataFrame]) -> DataFrame:
+        """What ``run`` returns while this namespace is the current one."""
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.namespace)
+        try:
+            return run()
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 

@@ -4,18 +4,18 @@ The request plan is a DataFrame (pages from ``pages.page_plan`` or keyed range
 requests); ``mapInPandas`` sends each partition's requests through the
 transport, so the number of partitions bounds how many requests run at once
 and the transport's pause bounds each task's rate. Every response is kept as a
-row (status and body), including failures, and a transport error is recorded
-as status 0 instead of aborting the whole job. Landing the responses once and
-deriving tables from the landed rows avoids fetching twice.
+row (status and body), whatever its status. A request that gets no response at
+all leaves a row with the ``error`` and no status. A crawl run with such a
+request is broken off: none of its pages land, while other runs do.
 
 A transport is any picklable callable ``(request: dict) -> (status, body)``;
-``HttpTransport`` is the plain HTTP one, tests pass their own.
+``HttpTransport`` is the plain HTTP one, ``replayed`` answers from recorded
+responses, tests pass their own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
 import time
 import urllib.error
 import urllib.parse
@@ -24,15 +24,23 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesloom.session import stored
+
 Transport = Callable[[dict], tuple[int, str | None]]
 
 RESPONSE_FIELDS = [T.StructField("status_code", T.IntegerType()),
                    T.StructField("body", T.StringType()),
+                   T.StructField("error", T.StringType()),
                    T.StructField("fetched_at", T.TimestampType())]
 
 
+# Columns of a request that carry its recorded response.
+RECORDED = ("recorded_status", "recorded_body")
+
+
 class HttpTransport:
     """GET ``base_url`` with the request's parameters; a pause follows each call."""
 
@@ -73,34 +81,54 @@ def series_params(request: dict) -> dict:
 def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFrame:
     """Send every request row through ``transport``; one response row per request.
 
-    Output: the request columns plus ``status_code``, ``body`` and
-    ``fetched_at``. ``partitions`` is the number of concurrent fetching tasks.
+    Output: the request columns (without those of a recorded response) plus
+    ``status_code``, ``body``, ``error`` and ``fetched_at``. ``partitions`` is
+    the number of concurrent fetching tasks. Every evaluation sends the requests
+    again, so store the result before using it.
     """
-    schema = T.StructType(list(requests.schema.fields) + RESPONSE_FIELDS)
+    kept = [f for f in requests.schema.fields if f.name not in RECORDED]
+    schema = T.StructType(kept + RESPONSE_FIELDS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            statuses, bodies, times = [], [], []
+            answers = []
             for request in batch.to_dict("records"):
                 try:
-                    status, body = transport(request)
-                except Exception as exc:  # the error is kept as a row, not raised
-                    status, body = 0, json.dumps({"error": type(exc).__name__})
-                statuses.append(int(status))
-                bodies.append(body)
-                times.append(pd.Timestamp(dt.datetime.now(dt.timezone.utc)))
-            out = batch.copy()
-            out["status_code"] = pd.array(statuses, dtype="int32")
-            out["body"] = bodies
-            out["fetched_at"] = times
-            yield out
+                    answers.append((*transport(request), None, dt.datetime.now(dt.timezone.utc)))
+                except OSError as broken:  # no response; HTTP errors are responses
+                    answers.append((None, None, type(broken).__name__, dt.datetime.now(dt.timezone.utc)))
+            out = batch[[f.name for f in kept]].copy()
+            statuses, out["body"], out["error"], out["fetched_at"] = zip(*answers) if answers else [()] * 4
+            out["status_code"] = pd.array(statuses, dtype="Int32")
+            yield out[schema.names]
 
     return requests.repartition(max(1, partitions)).mapInPandas(run, schema)
 
 
-def paged_scan(plan: DataFrame, transport: Transport, partitions: int,
-               captured_at: dt.datetime) -> DataFrame:
-    """Fetch every planned page; rows are landed-page shaped, with the run clock."""
-    from pyspark.sql import functions as F
-    fetched = fetch(plan.select("run_id", "kind", "category", "page"), transport, partitions)
-    return fetched.withColumn("captured_at", F.lit(captured_at).cast("timestamp"))
+def with_recordings(plan: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Each planned page with its recorded response, the first one if there are several, for ``replayed``."""
+    response = F.struct("status_code", "body")
+    first = recordings.groupBy("run_id", "page").agg(F.min_by(response, "response_id").alias("response"))
+    return (plan.join(first, ["run_id", "page"], "left")
+            .select(*plan.columns, F.col("response.status_code").alias(RECORDED[0]), F.col("response.body").alias(RECORDED[1])))
+
+
+def replayed(request: dict) -> tuple[int, str | None]:
+    """Answer a request from its recorded response; without one the connection counts as broken."""
+    status = request[RECORDED[0]]
+    if pd.isna(status):
+        raise ConnectionError(f"no recorded response for page {request['page']} of run {request['run_id']}")
+    return int(status), request[RECORDED[1]]
+
+
+def paged_scan(requests: DataFrame, transport: Transport, partitions: int) -> DataFrame:
+    """Fetch every planned page of ``requests`` (run_id, kind, category, page and what the transport needs).
+
+    The responses are stored once and read back. ``broken`` tells whether the
+    page's run was broken off, and ``captured_at`` is the time of the run's first
+    response.
+    """
+    responses = stored(fetch(requests, transport, partitions), "responses")
+    runs = responses.groupBy("run_id").agg(F.min("fetched_at").alias("captured_at"),
+                                           F.max(F.col("error").isNotNull()).alias("broken"))
+    return responses.join(runs, "run_id")

@@ -7,16 +7,19 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_bag, duck, tables_dir
 from salesloom.operators.catalog import foreign_key_orphans
+from salesloom.plans import crawl
+from salesloom.plans.crawl import land_responses
 from salesloom.plans.ingest import landed_items
 from salesloom.sinks.tables import Warehouse
 from salesloom.sources.fetch import fetch, paged_scan
 from salesloom.sources.files import records_scan
 from salesloom.sources.pages import page_plan
 
-RUN_CLOCK = dt.datetime(2024, 12, 31, 3, tzinfo=dt.timezone.utc)
 
 
 def canned_catalogue():
@@ -38,19 +41,32 @@ def canned_catalogue():
     return transport
 
 
-def test_paged_scan_lands_every_planned_page(spark):
+def test_runs_without_an_answer_land_nothing(spark):
     # Made-up probe bodies for the test.
     probes = spark.createDataFrame(
         [(1, "course", "art", '{"_metadata":{"limit":2,"count":6}}'),
          (2, "course", "music", '{"_metadata":{"limit":2,"count":1}}')],
         "run_id long, kind string, category string, body string")
-    landed = paged_scan(page_plan(probes), canned_catalogue(), 3, RUN_CLOCK).cache()
-    got = sorted((r.run_id, r.page, r.status_code) for r in landed.collect())
-    assert got == [(1, 1, 200), (1, 2, 500), (1, 3, 0), (2, 1, 200)]
-    pages = landed.withColumn("page_id", F.monotonically_increasing_id())
-    items = landed_items(pages, "course")
-    assert sorted(r["item"]["_id"] for r in items.collect()) == \
-        ["art-1-0", "art-1-1", "music-1-0", "music-1-1"]
+    store = Warehouse.fresh(spark, "t_crawl")
+    responses = paged_scan(page_plan(probes), canned_catalogue(), 3)
+    for _ in range(2):  # a load that is landed again replaces itself
+        landed = land_responses(store, responses, "first")
+        assert [(r.run_id, r.page, r.status_code) for r in landed.collect()] == [(2, 1, 200)]
+    assert [tuple(r)[:5] for r in store.read("broken_runs").collect()] == [(1, "course", "art", 1, "ConnectionError")]
+    assert sorted(r["item"]["_id"] for r in landed_items(landed, "course").collect()) == ["music-1-0", "music-1-1"]
+    whole = paged_scan(page_plan(probes).where("page < 3"), canned_catalogue(), 1)
+    assert {r.page_id for r in land_responses(store, whole, "second").collect()}.isdisjoint({r.page_id for r in landed.collect()})
+    assert store.read("api_pages").count() == 4 and store.read("rejected_pages").count() == 1
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_landed_responses_equal_sql(spark, scale):
+    landed = crawl.paged_scan(spark, tables_dir(scale))
+    assert landed.select("page_id").distinct().count() == landed.count() > 0
+    assert landed.where("captured_at > fetched_at OR fetched_at > landed_at").isEmpty()
+    assert landed.groupBy("run_id").agg(F.countDistinct("captured_at").alias("n")).where("n > 1").isEmpty()
+    assert_same_bag(landed.select("run_id", "kind", "category", "page", "status_code", "body"),
+                    duck(tables_dir(scale)), crawl.LANDED_RESPONSES_SQL)
 
 
 def test_fetch_keeps_request_columns(spark):

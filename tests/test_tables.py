@@ -8,10 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import tables_dir
+from helpers import assert_same_bag, duck, tables_dir
 from salesloom.functions.ordinals import assign_ordinals
-from salesloom.operators.normalize import rule_violations, split_conforming
-from salesloom.plans import facts
+from salesloom.operators.normalize import rule_violations, snapshot_rejects, snapshot_rows, split_conforming
+from salesloom.plans import facts, marts
 from salesloom.plans.tables import append_with_ids, sync_into
 from salesloom.schemas import COURSES, SNAPSHOTS, TableSpec
 from salesloom.sinks.tables import Warehouse, WriteRefused, upsert_rows
@@ -222,3 +222,40 @@ def test_conforming_rows_are_split_and_strict_mode_writes_nothing(spark):
     broken = checked.filter("size(failed) > 0").count()
     assert broken == store.read("rejected_courses").count() > 0
     assert store.read("conforming_courses").count() == checked.count() - broken
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_omitted_columns_get_their_defaults(spark, scale):
+    store = Warehouse.fresh(spark, "t_partial")
+    for _ in range(2):  # a repeated load changes nothing but the stamp
+        loaded = facts.load_partial_courses(spark, tables_dir(scale), store)
+        assert_same_bag(loaded.drop("uploaded_at"), duck(tables_dir(scale)), facts.LOAD_PARTIAL_COURSES_SQL)
+    rejected = store.read("rejected_partial_courses")
+    assert rejected.count() == rejected.select("seq").distinct().count() > 0
+
+
+def test_stored_views_show_later_rows_to_new_sessions(spark):
+    store = Warehouse.fresh(spark, "t_view")
+    fact = spark.read.parquet(f"{tables_dir()}/course_snapshots.parquet")
+    store.overwrite("course_snapshots", fact.where("id % 2 = 0"))
+    store.store_view("daily", marts.DAILY_SALES_VIEW)
+    store.append("course_snapshots", fact.where("id % 2 = 1"))
+    assert_same_bag(spark.newSession().table(store.qualified("daily")), duck(tables_dir()), marts.DAILY_SALES_SQL)
+
+
+def test_a_second_run_keeps_what_the_store_holds(spark):
+    store = Warehouse.fresh(spark, "t_again")
+    first = facts.upsert_courses(spark, tables_dir("odd"), store).count()
+    rejected = store.read("rejected_course_updates").count()
+    store.append("courses", store.read("courses").limit(1).withColumn("id", F.lit("made up for the test")))
+    assert facts.upsert_courses(spark, tables_dir("odd"), store).count() == first + 1
+    assert store.read("rejected_course_updates").count() == rejected > 0
+
+
+def test_items_with_long_ids_give_no_snapshot(spark):
+    ids = ["a" * 50, "b" * 51, None]  # made-up ids
+    items = spark.createDataFrame([(T0, "art", 1, 1, i, (x, 3.0, 2.0)) for i, x in enumerate(ids)],
+                                  "captured_at timestamp, category string, run_id long, page int, position int, "
+                                  "item struct<_id: string, price: double, numSoldTickets: double>")
+    assert [r.course_id for r in snapshot_rows(items, T0).collect()] == ids[:1]
+    assert [r.failed for r in snapshot_rejects(items).orderBy("position").collect()] == ["course_id_too_long", "course_id_null"]
