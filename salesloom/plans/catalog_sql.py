@@ -87,6 +87,10 @@ _ARTICLE_SELECT = f"""
   {_time('$.updatedAt')} AS updated_at, {_time('$.publishedAt')} AS publish_at,
   {_AS_OF} AS uploaded_at"""
 
+# Article items of good pages, each page once, as common table expressions that end in x; and their counters.
+ARTICLE_ITEMS = _items("article", True)
+ARTICLE_COUNTERS = f"{_text('$._id')} AS article_id, {_int('$.viewCount')} AS view_count, {_int('$.clapTotal')} AS clap_total"
+
 # Every course item on good pages as the typed course columns.
 NORMALIZE_COURSES_SQL = f"WITH {_items('course', False)}\nSELECT page_id, position, {_COURSE_SELECT} FROM x"
 
@@ -134,12 +138,21 @@ def _rules(spec, columns_checked) -> str:
     return " AND ".join(checks)
 
 
-def _ingest(kind: str, spec, select: str, checked: list[str], table: str) -> str:
-    cols = ", ".join(spec.columns)
-    return f"""WITH {_items(kind, True)},
+def _accepted(kind: str, spec, select: str, checked: list[str]) -> str:
+    """CTEs ending in ``ok``: items that meet the rules, with their order as o1 to o5."""
+    return f"""{_items(kind, True)},
 r AS (SELECT {select}, captured_at AS o1, category AS o2, run_id AS o3, page AS o4, position AS o5
       FROM x),
-ok AS (SELECT * FROM r WHERE {_rules(spec, checked)}),
+ok AS (SELECT * FROM r WHERE {_rules(spec, checked)})"""
+
+
+# Course items that the course dimension accepts, as common table expressions.
+ACCEPTED_COURSES = _accepted("course", COURSES, _COURSE_SELECT, list(COURSES.max_lengths))
+
+
+def _ingest(kind: str, spec, select: str, checked: list[str], table: str) -> str:
+    cols = ", ".join(spec.columns)
+    return f"""WITH {_accepted(kind, spec, select, checked)},
 w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY o1 DESC, o2 DESC,
                                                    o3 DESC, o4 DESC, o5 DESC) AS rn FROM ok)
       WHERE rn = 1)

@@ -53,6 +53,26 @@ SELECT ok.key AS data_id, min(date) AS first_date, max(date) AS last_date,
 FROM ok LEFT JOIN r ON r.request_id = ok.request_id GROUP BY ok.key
 """
 
+# Weekly bars per key from the last record of every date.
+WEEKLY_PRICE_BARS_SQL = """
+WITH s AS (
+  SELECT request_id, data_id, requested_at, CASE WHEN json_valid(body) THEN json_extract(body, '$.data') END AS arr
+  FROM series_responses WHERE status_code = 200),
+e AS (SELECT *, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS position FROM s WHERE json_type(arr) = 'ARRAY'),
+r AS (SELECT *, json_extract(arr, '$[' || position || ']') AS rec FROM e),
+d AS (SELECT data_id, TRY_CAST(json_extract_string(rec, '$.date') AS DATE) AS date, rec FROM r
+      WHERE TRY_CAST(json_extract_string(rec, '$.date') AS DATE) IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY data_id, TRY_CAST(json_extract_string(rec, '$.date') AS DATE)
+                                 ORDER BY requested_at DESC, request_id DESC, position DESC) = 1),
+v AS (SELECT data_id, date, TRY_CAST(json_extract(rec, '$.open') AS DOUBLE) AS o, TRY_CAST(json_extract(rec, '$.max') AS DOUBLE) AS h,
+             TRY_CAST(json_extract(rec, '$.min') AS DOUBLE) AS l, TRY_CAST(json_extract(rec, '$.close') AS DOUBLE) AS c,
+             TRY_CAST(TRY_CAST(json_extract(rec, '$.volume') AS DOUBLE) AS BIGINT) AS n FROM d)
+SELECT data_id, CAST(date_trunc('week', date) AS DATE) AS week_start, count(*) AS days,
+       first(o ORDER BY date) FILTER (WHERE o IS NOT NULL) AS open, max(h) AS max, min(l) AS min,
+       last(c ORDER BY date) FILTER (WHERE c IS NOT NULL) AS close, CAST(sum(n) AS BIGINT) AS volume
+FROM v GROUP BY 1, 2
+"""
+
 # Requests that failed, with the message of the response.
 FAILED_SERIES_REQUESTS_SQL = """
 SELECT request_id, data_id, start_date, end_date, status_code,
@@ -100,3 +120,9 @@ def series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key: covered date range, distinct days, requests and records."""
     load = tables(spark, tables_dir)
     return src.series_coverage(load("series_responses"))
+
+
+def weekly_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All price responses of a key merged into one series, as weekly bars for charts."""
+    load = tables(spark, tables_dir)
+    return src.weekly_bars(load("series_responses"))

@@ -93,6 +93,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return _with_empty_text(df.drop(*[c for c in copies if c in df.columns]))
 
 
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of a CSV with a header as text, unchanged; empty fields are NULL."""
+    df = spark.read.options(**{k: v for k, v in READ_OPTIONS.items() if k != "emptyValue"}).csv(path)
+    first = df.columns[0]
+    return df.withColumnRenamed(first, first.removeprefix(BOM))
+
+
 def write_indexed_csv(df: DataFrame, path: str, label: str = "label") -> None:
     """CSV whose first column is a row label under an empty header name."""
     cols = [label] + [c for c in df.columns if c != label]

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from salesloom.functions.ordinals import assign_ordinals
 from salesloom.schemas import TableSpec
-from salesloom.session import work_path
+from salesloom.session import stored, work_path
 
 log = logging.getLogger(__name__)
 
@@ -107,6 +107,35 @@ class Warehouse:
         writer.saveAsTable(self.qualified(table))
         return observed_rows(seen)
 
+    def compact(self, table: str, partition: str, file_rows: int = 1_000_000) -> int:
+        """Merge the files of each day that has more than its rows need; returns how many days were merged.
+
+        ``partition`` is the date column that the table is partitioned by.
+
+        Merged files go to a new folder first. Then each partition is pointed to its
+        new files by one change in the catalog, so that at any moment it shows
+        either its old files or its new ones, and a stopped run can be run again.
+        Old files stay in the table's folder for readers that still use them.
+        """
+        rows, name = self.read(table), self.qualified(table)
+        needed = F.ceil(F.sum("rows") / file_rows).cast("int")
+        split = (rows.groupBy(partition, F.col("_metadata.file_path").alias("file")).agg(F.count(F.lit(1)).alias("rows"))
+                 .groupBy(partition).agg(F.count(F.lit(1)).alias("files"), needed.alias("parts"))
+                 .where((F.col("files") > F.col("parts")) & F.col(partition).isNotNull()))
+        split = stored(split.select(partition, "parts"), "split-partitions")
+        merged, folder = split.select(F.col(partition).cast("string")).collect(), work_path(self.spark, table)
+        if not merged:
+            return 0
+        columns = [c for c in rows.columns if c != partition]
+        part = F.pmod(F.xxhash64(*columns), F.col("parts"))
+        (rows.join(split, partition).withColumn("_part", part).repartition(partition, "_part").select(*rows.columns)
+         .write.partitionBy(partition).parquet(folder))
+        for (value,) in merged:
+            self.spark.sql(f"ALTER TABLE {name} PARTITION ({partition} = '{value}') SET LOCATION '{folder}/{partition}={value}'")
+        self.spark.catalog.refreshTable(name)
+        log.info("merged the files of %d partitions of %s", len(merged), name)
+        return len(merged)
+
     def replace_load(self, table: str, df: DataFrame, load: str) -> int:
         """Store ``df`` as the rows of one ``load``, creating the table if absent.
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from salesloom.schemas import PAGE_ENVELOPE, PROBE_ENVELOPE, nested_struct
+from salesloom.session import stored
 
 PAGE_KEYS = ["page_id", "run_id", "kind", "category", "page"]
 
@@ -61,13 +62,15 @@ def rejected_pages(pages: DataFrame, kind: str | None = None) -> DataFrame:
 def once_per_page(pages: DataFrame) -> DataFrame:
     """Each (run_id, page) once: a page landed twice keeps its lowest page_id.
 
-    The few surplus landings are found on the key columns alone and taken out
-    by an anti-join, so that finding them never moves a page body.
+    The few surplus landings are found on the key columns alone and stored. Their
+    size is known when the anti-join is planned, so they are sent to the pages,
+    and page bodies stay where they are read; only a list of surplus landings
+    over the session's broadcast limit is joined by a shuffle.
     """
     first = Window.partitionBy("run_id", "page").orderBy("page_id")
-    surplus = (pages.select("run_id", "page", "page_id")
-               .withColumn("_landing", F.row_number().over(first))
-               .filter(F.col("_landing") > 1).select("page_id"))
+    surplus = stored(pages.select("run_id", "page", "page_id")
+                     .withColumn("_landing", F.row_number().over(first))
+                     .filter(F.col("_landing") > 1).select("page_id"), "surplus-pages")
     return pages.join(surplus, "page_id", "left_anti").select(pages.columns)
 
 

@@ -44,8 +44,8 @@ def records(parsed_ok: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per record of each response's data array, typed."""
     keep = keep or ["request_id"]
     rec = F.col("rec")
-    return (parsed_ok.select(*keep, F.explode("envelope.data").alias("rec"))
-            .select(*keep,
+    return (parsed_ok.select(*keep, F.posexplode("envelope.data").alias("position", "rec"))
+            .select(*keep, "position",
                     rec["date"].try_cast("date").alias("date"),
                     rec["data_id"].alias("record_data_id"),
                     rec["open"].alias("open"), rec["max"].alias("max"),
@@ -79,6 +79,26 @@ def latest_series(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return recs, failed(p, require_success_msg=True)
 
 
+def weekly_bars(responses: DataFrame) -> DataFrame:
+    """One bar per key and week, Monday to Sunday, from all successful responses.
+
+    Where requests overlap, the last response decides a date whole, NULLs
+    included; within a response its last record of the date does. A bar skips
+    NULLs, and is NULL where its week has no value.
+    """
+    recs = records(succeeded(parsed_responses(responses)), ["data_id", "requested_at", "request_id"])
+    values = ["open", "max", "min", "close", "volume"]
+    daily = (recs.where(F.col("date").isNotNull()).groupBy("data_id", "date")
+             .agg(F.max_by(F.struct(*values), F.struct("requested_at", "request_id", "position")).alias("last"))
+             .select("data_id", "date", "last.*"))
+    return (daily.groupBy("data_id", F.date_trunc("week", "date").cast("date").alias("week_start"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.min_by("open", F.when(F.col("open").isNotNull(), F.col("date"))).alias("open"),
+                 F.max("max").alias("max"), F.min("min").alias("min"),
+                 F.max_by("close", F.when(F.col("close").isNotNull(), F.col("date"))).alias("close"),
+                 F.sum("volume").alias("volume")))
+
+
 def series_coverage(responses: DataFrame) -> DataFrame:
     """Per request key: first and last date, distinct days, requests and records.
 
