@@ -33,15 +33,17 @@ def branches(messages: DataFrame) -> DataFrame:
     ``up`` counts the steps from the leaf to the node. A node whose parent is
     null or missing is a root. Each round joins the paths found so far with
     links of twice the length, so the rounds follow the logarithm of the depth.
-    Nodes must be unique, and parents may not form a ring.
+    Nodes must be unique. Parents that form a ring have no root and raise an error.
     """
     nodes = messages.select("node")
     hops = saved(messages.select("node", "parent").join(nodes.select(F.col("node").alias("parent")), "parent")
                  .select("node", F.col("parent").alias("above")), "hops")
     leaves = nodes.join(hops.select(F.col("above").alias("node")), "node", "left_anti")
     paths = leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("up"))
-    length = 1
+    length, deepest = 1, hops.count()
     while not hops.isEmpty():
+        if length > deepest:  # no path without a ring has more steps than there are replies
+            raise ValueError("some messages are their own ancestors")
         further = (paths.join(hops, "node")
                    .select("leaf", F.col("above").alias("node"), (F.col("up") + length).alias("up")))
         paths = saved(paths.union(further), "paths")

@@ -13,7 +13,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.window import Window
 
 from salesloom.llm.common import bound_batches, text_or_empty
 from salesloom.session import read_table
@@ -21,9 +20,9 @@ from salesloom.session import read_table
 UNDETERMINED = "und"
 # Bounds of the labelled sample: rows per language, and characters taken from each.
 SAMPLE_ROWS, SAMPLE_CHARS = 240, 1500
-# Dictionaries per language, each from other rows of the sample. Texts under SHORT_CHARS
-# are compressed with all of them, as a single size says too little; others with the first.
-DICTIONARIES, SHORT_CHARS = 4, 400
+# Dictionaries per language, each from other rows of the sample. Every text is compressed
+# with all of them, as a single size says too little about a short one.
+DICTIONARIES = 4
 # Texts are compressed in pieces of this many characters, so that the dictionary
 # and not the text's own beginning explains each piece.
 PIECE_CHARS = 4000
@@ -36,16 +35,15 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
                      rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> dict[str, list[str]]:
     """Sample texts per language: at most ``rows`` distinct texts of ``chars`` characters each.
 
-    Texts are taken in the order of their hash, copies once. Rows without a
-    language, and texts without a letter, are left out. The result is bounded
-    by the number of languages and is gathered on the driver.
+    A language's texts are dealt over ``rows`` parts by their hash, and each part
+    gives the text with the smallest one, copies once; so no task needs all texts of
+    a language. Rows without a language, and texts without a letter, are left out.
+    The result is bounded by the number of languages and is gathered on the driver.
     """
     usable = (labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
               .select(F.col(lang).alias("lang"), F.xxhash64(text).alias("h"),
                       F.substring(text, 1, chars).alias("sample")))
-    picks = (usable.select("lang", "h").distinct()
-             .withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("h")))
-             .where(F.col("n") <= rows))
+    picks = usable.groupBy("lang", F.pmod("h", F.lit(rows)).alias("n")).agg(F.min("h").alias("h"))
     picked = (usable.join(F.broadcast(picks), ["lang", "h"])
               .groupBy("lang", "n").agg(F.first("sample").alias("sample")))
     bound_batches(labelled.sparkSession)
@@ -91,12 +89,11 @@ def identify(samples: dict[str, list[str]], text: str | Column = "text") -> Colu
         names, scores, accepted = [], [], []
         for item in texts:
             text = letters_only(item.as_py())
-            if not ready or not text:
+            if not ready or not any(map(str.isalpha, text)):
                 names.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
                 continue
             pieces = [text[i:i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
-            used = DICTIONARIES if len(text) < SHORT_CHARS else 1
-            sizes = [sum(len(c.compress(p)) for c in own[:used] for p in pieces) for own in ready]
+            sizes = [sum(len(c.compress(p)) for c in own for p in pieces) for own in ready]
             best, *others = sorted(sizes)
             margin = 1 - best / others[0] if others else 1.0
             names.append(languages[sizes.index(best)])
@@ -133,6 +130,5 @@ def keep_identified(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Learns from the rows of ``labelled`` that are not held out.
     """
-    found = docs.withColumn("_found", identify(language_samples(labelled.where(~held_out()))))
-    return (found.where("_found.accepted").withColumn("lang", F.col("_found.lang"))
-            .select(docs.columns))
+    found = docs.select(F.struct("*").alias("doc"), identify(language_samples(labelled.where(~held_out()))).alias("found"))
+    return found.where("found.accepted").select(F.col("doc").withField("lang", F.col("found.lang")).alias("doc")).select("doc.*")

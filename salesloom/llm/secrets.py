@@ -142,8 +142,8 @@ def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mask_secrets(docs: DataFrame) -> DataFrame:
     """The same documents with their secrets masked and ``n_chars`` counted again."""
     found = find_secrets(docs).where(F.size("spans") > 0).select("doc", "spans").distinct()
-    keyed = docs.withColumn("_doc", _row_key("doc_id", text_or_empty("text")))
-    joined = keyed.join(saved(found.toDF("_doc", "_spans"), "masks"), "_doc", "left")
-    text = F.when(F.col("_spans").isNotNull(), masked(F.col("text"), "_spans")).otherwise(F.col("text"))
-    return (joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
-            .select(docs.columns))
+    keyed = docs.select(_row_key("doc_id", text_or_empty("text")).alias("key"), F.struct("*").alias("doc"))
+    joined = keyed.join(saved(found.toDF("key", "spans"), "masks"), "key", "left")
+    text = F.when(F.col("spans").isNotNull(), masked(F.col("doc.text"), "spans")).otherwise(F.col("doc.text"))
+    changed = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
+    return joined.select(changed.alias("doc")).select("doc.*").select(docs.columns)

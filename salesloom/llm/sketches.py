@@ -18,6 +18,11 @@ KEEP_ONE_IN = 8
 HEX_DIGITS = 16
 
 
+def _limit(keep_one_in: int) -> Column:
+    """Hashes under this value are retained."""
+    return F.lit((1 << 63) // keep_one_in * 2 - (1 << 63))
+
+
 def fingerprint(text: str | Column, words: int = SHINGLE_WORDS, keep_one_in: int = KEEP_ONE_IN) -> Column:
     """Sorted distinct hashes (bigint array) of the retained shingles of the whole text.
 
@@ -33,7 +38,7 @@ def fingerprint(text: str | Column, words: int = SHINGLE_WORDS, keep_one_in: int
         at = F.sequence(F.lit(0), F.greatest(F.size(h) - words, F.lit(0)))
         return F.transform(at, lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(words)]))
 
-    limit = F.lit((1 << 63) // keep_one_in * 2 - (1 << 63))
+    limit = _limit(keep_one_in)
 
     def retained(s: Column) -> Column:
         under = F.filter(s, lambda h: h < limit)
@@ -57,10 +62,15 @@ def resemblance(first: Column | str, second: Column | str) -> Column:
     return F.when(either == 0, F.lit(1.0)).otherwise(both / either)
 
 
-def containment(part: Column | str, whole: Column | str) -> Column:
-    """Estimated share of the shingles of ``part`` that ``whole`` has too; 1 for an empty part."""
-    size = F.size(part)
-    return F.when(size == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(part, whole)) / size)
+def containment(part: Column | str, whole: Column | str, keep_one_in: int = KEEP_ONE_IN) -> Column:
+    """Estimated share of the shingles of ``part`` that ``whole`` has too; 1 for an empty part.
+
+    Only hashes under the threshold count, as a long text holds no others. NULL
+    for a part without one: its fingerprint is too small to tell.
+    """
+    known = F.filter(part, lambda h: h < _limit(keep_one_in))
+    share = F.size(F.array_intersect(known, whole)) / F.nullif(F.size(known), F.lit(0))
+    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(share)
 
 
 def written(hashes: Column | str) -> Column:
