@@ -4,13 +4,14 @@ Every page is read as a tree of containers with blocks of text. Containers that
 say what they are (menus, footers, adverts, comments, ...) are left out at once.
 The other containers are merged over the pages of a host into a site style tree.
 A branch that looks and reads the same on all pages is of low importance there
-and is removed from each page.
+and is removed from each page. A branch goes as a whole or stays as a whole:
+headings that every article of a site has stay with their article.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Set
+from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -154,15 +155,12 @@ def text_hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 1
 
 
-def main_text(html: str, unimportant: set[str], repeated: Set[int] = frozenset()) -> str:
-    """The page's blocks, one per line, without unimportant branches and ``repeated`` texts (hashes).
+def main_text(html: str, unimportant: set[str]) -> str:
+    """The page's blocks, one per line, without unimportant branches.
 
-    Marked articles stand for the page where they hold most of its text. A page
-    that has nothing but repeated texts keeps them.
+    Marked articles stand for the page where they hold most of its text.
     """
-    known = [b for b in blocks_of(html) if b.branch not in unimportant]
-    blocks = [b for b in known if text_hash(b.text) not in repeated] if repeated else known
-    blocks = blocks or known
+    blocks = [b for b in blocks_of(html) if b.branch not in unimportant]
     marked = [b for b in blocks if b.in_main]
     most = 2 * sum(len(b.text) for b in marked) > sum(len(b.text) for b in blocks)
     return "\n".join(b.text for b in (marked if most else blocks))
@@ -186,9 +184,8 @@ def _parts(pages: pa.Array) -> pa.Array:
 
 
 @arrow_udf(StringType())
-def _main_texts(pages: pa.Array, unimportant: pa.Array, repeated: pa.Array) -> pa.Array:
-    return pa.array([main_text(p.as_py(), set(u.as_py() or ()), set(r.as_py() or ()))
-                     for p, u, r in zip(pages, unimportant, repeated)], pa.string())
+def _main_texts(pages: pa.Array, unimportant: pa.Array) -> pa.Array:
+    return pa.array([main_text(p.as_py(), set(u.as_py() or ())) for p, u in zip(pages, unimportant)], pa.string())
 
 
 def host_of(url: str) -> Column:
@@ -197,33 +194,28 @@ def host_of(url: str) -> Column:
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
-    """Branches of low importance per site, from ``pages`` (host, html): (host, branches, repeated).
+    """Branches of low importance per site, from ``pages`` (host, html): (host, branches).
 
     A text that stands on k of a site's m distinct pages has importance
     1 - log k / log m, and a branch that of its most telling text. The layouts
     of a branch weigh in with their entropy over the pages, the more the more
-    layouts there are. ``repeated`` has the texts of low importance by themselves,
-    such as a notice among the paragraphs of every article.
+    layouts there are.
     """
     parts = (pages.where("host <> ''").select("host", F.xxhash64("html").alias("page"), F.explode(_parts("html")).alias("p"))
              .select("host", "page", "p.*").distinct())
     sizes = (pages.select("host", F.xxhash64("html").alias("page")).distinct().groupBy("host")
              .agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= LEAST_PAGES))
-    counted = saved(parts.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("k")), "texts")
-    texts = counted.groupBy("host", "branch").agg(F.min("k").alias("k"))
+    texts = (parts.groupBy("host", "branch", "text").agg(F.count(F.lit(1)).alias("k"))
+             .groupBy("host", "branch").agg(F.min("k").alias("k")))
     layouts = (parts.select("host", "branch", "layout", "page").distinct().groupBy("host", "branch", "layout")
                .agg(F.count(F.lit(1)).alias("n")).groupBy("host", "branch")
                .agg(F.count(F.lit(1)).alias("layouts"), F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("nlogn")))
     entropy = (F.log("all") - F.col("nlogn") / F.col("all")) / F.log("pages")
     telling = 1 - F.log("k") / F.log("pages")
     share = F.pow(F.lit(TEXT_WEIGHT), F.col("layouts"))
-    branches = (texts.join(layouts, ["host", "branch"]).join(sizes, "host")
-                .where((1 - share) * entropy + share * telling < LEAST_IMPORTANCE)
-                .groupBy("host").agg(F.collect_set("branch").alias("branches")))
-    repeated = (counted.where(F.col("k") >= LEAST_PAGES).join(sizes, "host").where(telling < LEAST_IMPORTANCE)
-                .groupBy("host").agg(F.collect_set("text").alias("repeated")))
-    return branches.join(repeated, "host", "full").select(
-        "host", F.coalesce("branches", F.array().cast("array<string>")).alias("branches"), "repeated")
+    return (texts.join(layouts, ["host", "branch"]).join(sizes, "host")
+            .where((1 - share) * entropy + share * telling < LEAST_IMPORTANCE)
+            .groupBy("host").agg(F.collect_set("branch").alias("branches")))
 
 
 def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +227,6 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select(
         "page_id", "url", host_of("url").alias("host"), text_or_empty("html").alias("html"))
     branches = saved(unimportant_branches(pages), "branches")
-    text = _main_texts("html", "branches", "repeated")
+    text = _main_texts("html", "branches")
     return (pages.join(branches, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
