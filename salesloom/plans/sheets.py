@@ -298,12 +298,17 @@ def head_rows(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
 
 
 def row_at(spark: SparkSession, tables_dir: str, i: int = 0) -> DataFrame:
-    """The roster row at 0-based position ``i`` of (student_id NULLs last, name, rest)."""
+    """The roster row at 0-based position ``i`` of (student_id NULLs last, name, rest).
+
+    Rows are counted range by range, so no task holds all rows before the position.
+    """
     load = tables(spark, tables_dir)
-    roster = _roster(load)
-    order = clean.sheet_order(roster, [F.col("student_id").asc_nulls_last(),
-                                       F.col("name").asc_nulls_last()])
-    return roster.orderBy(*order).offset(i).limit(1)
+    order = clean.sheet_order(_roster(load), [F.col("student_id").asc_nulls_last(),
+                                              F.col("name").asc_nulls_last()])
+    stored = load(ROSTER).select(*ROSTER_COLUMNS, F.col("_metadata.file_path").alias("_file"),
+                                 F.col("_metadata.row_index").alias("_row"))
+    placed = assign_ordinals(stored, order + [F.col("_file"), F.col("_row")], "place", start=-1)
+    return placed.where(F.col("place") == i).select(*ROSTER_COLUMNS)
 
 
 def clean_orders(spark: SparkSession, tables_dir: str, category: str = "相機",

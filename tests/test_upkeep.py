@@ -7,11 +7,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import assert_same_bag, duck, tables_dir
+from helpers import assert_same_bag, duck, normalized, tables_dir
 from salesloom.functions.columns import utc_date
 from salesloom.operators.listings import listing_changes
 from salesloom.operators.sales_reports import forecast_sales
-from salesloom.plans import crawl
+from salesloom.plans import crawl, sheets
 from salesloom.session import read_table, work_path
 from salesloom.sinks.tables import Warehouse
 from salesloom.sources.files import csv_scan
@@ -121,3 +121,11 @@ def test_forecast_beats_the_last_count_and_ignores_later_snapshots(spark, scale)
               .groupBy("course_id").agg(F.max("sold_num").alias("actual")).toPandas().set_index("course_id"))
     both = forecast.join(actual, how="inner")
     assert (both.predicted_sold_num - both.actual).abs().sum() <= (both.last_sold_num - both.actual).abs().sum() / 4
+
+
+def test_row_deep_in_the_roster(spark):
+    folder = tables_dir("odd")
+    whole = duck(folder).sql(sheets.ROW_AT_SQL.replace("LIMIT 1", "")).fetchall()
+    for place in (len(whole) // 2, len(whole) - 1):
+        assert normalized(sheets.row_at(spark, folder, place).collect()) == normalized(whole[place:place + 1])
+    assert sheets.row_at(spark, folder, len(whole)).isEmpty()
