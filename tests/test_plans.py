@@ -36,3 +36,9 @@ def test_daily_sales_prunes_columns_and_limits_top1(spark):
 def test_latest_snapshot_pushes_day_filter(spark):
     plan = _plan(facts.latest_snapshot(spark, tables_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan
+
+
+@pytest.mark.parametrize("job", [facts.counter_regressions])
+def test_neighbours_are_found_in_one_pass_without_sorting_for_an_aggregate(spark, job):
+    plan = _plan(job(spark, tables_dir("sf0.001")))
+    assert "SortAggregate" not in plan and "Join" not in plan
