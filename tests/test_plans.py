@@ -38,7 +38,7 @@ def test_latest_snapshot_pushes_day_filter(spark):
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan
 
 
-@pytest.mark.parametrize("job", [facts.counter_regressions])
+@pytest.mark.parametrize("job", [facts.counter_regressions, facts.price_change_log])
 def test_neighbours_are_found_in_one_pass_without_sorting_for_an_aggregate(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.001")))
     assert "SortAggregate" not in plan and "Join" not in plan
