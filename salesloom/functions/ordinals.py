@@ -84,3 +84,23 @@ def weighted_prefix(df: DataFrame, order_by: list[str | Column], weight: str, ou
     return (ranged.join(F.broadcast(offsets), "_wp_pid")
             .withColumn(out, F.col("_wp_offset") + F.sum(weight).over(within))
             .drop("_wp_pid", "_wp_seq", "_wp_offset"))
+
+
+def value_at(df: DataFrame, column: str, position: int) -> int | None:
+    """The value at the 0-based ``position`` of a whole-number column in ascending order, without its NULLs.
+
+    Each pass counts the values in up to a thousand equal ranges and goes on in
+    the range that holds the position. Only these counts are collected, and no
+    task holds the column's values.
+    """
+    low, high = df.agg(F.min(column), F.max(column)).first()
+    while low is not None and low < high:
+        width = (high - low) // 1000 + 1
+        start = F.col(column) - F.pmod(F.col(column) - low, F.lit(width))
+        ranges = df.filter(F.col(column).between(low, high)).groupBy(start.alias("start")).count().orderBy("start").collect()
+        for low, rows in ranges:
+            if position < rows:
+                break
+            position -= rows
+        high = min(high, low + width - 1)
+    return low
