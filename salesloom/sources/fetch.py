@@ -37,6 +37,9 @@ RESPONSE_FIELDS = [T.StructField("status_code", T.IntegerType()),
                    T.StructField("fetched_at", T.TimestampType())]
 
 
+# Responses that a task holds before it hands them on.
+HELD_RESPONSES = 100
+
 # Columns of a request that carry its recorded response.
 RECORDED = ("recorded_status", "recorded_body")
 
@@ -90,7 +93,7 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFra
     schema = T.StructType(kept + RESPONSE_FIELDS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (whole[at:at + HELD_RESPONSES] for whole in batches for at in range(0, len(whole), HELD_RESPONSES)):
             answers = []
             for request in batch.to_dict("records"):
                 try:
@@ -98,7 +101,7 @@ def fetch(requests: DataFrame, transport: Transport, partitions: int) -> DataFra
                 except OSError as broken:  # no response; HTTP errors are responses
                     answers.append((None, None, type(broken).__name__, dt.datetime.now(dt.timezone.utc)))
             out = batch[[f.name for f in kept]].copy()
-            statuses, out["body"], out["error"], out["fetched_at"] = zip(*answers) if answers else [()] * 4
+            statuses, out["body"], out["error"], out["fetched_at"] = zip(*answers)
             out["status_code"] = pd.array(statuses, dtype="Int32")
             yield out[schema.names]
 

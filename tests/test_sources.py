@@ -102,3 +102,13 @@ def test_foreign_key_orphans(spark):
     child = spark.createDataFrame([(1, 10), (2, None), (3, 99)], "id int, parent int")
     parent = spark.createDataFrame([(10,), (None,)], "pk int")
     assert [r.id for r in foreign_key_orphans(child, "parent", parent, "pk").collect()] == [3]
+
+
+def test_fetch_hands_responses_on_before_all_requests_are_sent(spark):
+    bodies = spark.range(0, 40, 1, 1).select("id", F.lit(200).alias("recorded_status"),
+                                             F.repeat(F.lit("x"), 1_000_000).alias("recorded_body"))
+    sizes = bodies.mapInPandas(lambda batches: (b[["id"]].assign(id=len(b)).head(1) for b in batches), "id long")
+    assert max(r.id for r in sizes.collect()) < 20
+    many = spark.range(0, 250, 1, 1).select("id", F.lit(200).alias("recorded_status"), F.lit("x").alias("recorded_body"))
+    answers = fetch(many, lambda r: (200, r["recorded_body"]), 1)
+    assert answers.where("status_code = 200 and body = 'x'").select("id").distinct().count() == 250
