@@ -105,7 +105,8 @@ class PageIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self._write("rejected_pages", rejected_pages(batch), batch_id)
-        fresh = self._unseen(once_per_page(good_pages(batch)), batch_id).persist()
+        # Not cached: each step parses only the pages it needs, and bodies are far larger in memory than in files.
+        fresh = self._unseen(once_per_page(good_pages(batch)), batch_id)
         kinds = {row["kind"] for row in fresh.select("kind").distinct().collect()}
         keep = tuple(ITEM_ORDER)
         if "course" in kinds:
@@ -118,7 +119,6 @@ class PageIngest:
                          article_rows(explode_items(fresh, "article"), self.base_url, self.as_of, keep),
                          batch_id)
         self._write("pages", fresh.select("run_id", "page"), batch_id)
-        fresh.unpersist()
 
     def _append_snapshots(self, rows: DataFrame, batch_id: int) -> None:
         """Number the batch's snapshots after the last id that an earlier batch wrote down."""
