@@ -10,15 +10,16 @@ words keep their order.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import reduce
-from math import ceil, gcd
+from collections.abc import Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
+from pyspark.sql.window import Window
 
 from salesloom.llm.common import bound_batches, linked_classes, saved, text_or_empty
 from salesloom.llm.words import words_of
@@ -28,17 +29,15 @@ SHINGLE_WORDS = 5
 # With changes scattered over the text, a pair with 0.8 of its words aligned shares a sketch in 79 % of
 # cases, with 0.85 in 96 %. Changes that stand together leave more shingles whole.
 SKETCHES = 60
-# Ways through all sketches: with another step from each sketch, groups are split by other sets of them.
-STEPS = [step for step in range(1, SKETCHES) if gcd(step, SKETCHES) == 1]
-# Groups up to this size are not split; all their texts are paired.
-WHOLE_GROUP = 6
 # Share of the longer text's words that a near copy keeps in order.
 LEAST_ALIGNED = 0.8
 MIX = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = np.random.default_rng(5).integers(0, 1 << 64, SKETCHES, dtype=np.uint64)
 CELLS = 1 << 20
-# Sketches of the first turn, which joins most copies before all sketches are looked at.
-FIRST_SKETCHES = 4
+# Buckets that words are counted in, to tell texts apart that cannot be near copies.
+BUCKETS = 256
+# Texts in one part of a large group; two parts are compared at a time.
+CELL_PART = 1024
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -114,6 +113,17 @@ def _sketches(texts: pa.Array) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(flat), SKETCHES).cast(pa.list_(pa.int64()))
 
 
+@arrow_udf(StructType().add("words", LongType()).add("over", LongType()).add("counts", BinaryType()))
+def _bags(texts: pa.Array) -> pa.Array:
+    """Number of words, and how many fall into each bucket; ``over`` are those that a byte cannot count."""
+    words = [np.array(words_of(t.as_py()), np.uint64) for t in texts]
+    counts = [np.bincount((w % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS) for w in words]
+    held = [np.minimum(c, 255) for c in counts]
+    return pa.StructArray.from_arrays(
+        [pa.array(map(len, words), pa.int64()), pa.array([int((c - h).sum()) for c, h in zip(counts, held)], pa.int64()),
+         pa.array([h.astype(np.uint8).tobytes() for h in held], pa.binary())], ["words", "over", "counts"])
+
+
 @arrow_udf(DoubleType())
 def _aligned(first: pa.Array, second: pa.Array) -> pa.Array:
     shares, text, words = [], None, []
@@ -125,31 +135,26 @@ def _aligned(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array(shares, pa.float64())
 
 
-def first_partners(sketches: DataFrame) -> DataFrame:
-    """For texts that share one of the first sketches: (node, met, partner).
+def shared_groups(sketches: DataFrame) -> DataFrame:
+    """Texts that share a sketch with another text: (node, met, groups).
 
-    ``met`` is how many texts the node meets in these groups, and ``partner`` the
-    text among them that meets the most, as an original meets all its copies.
+    ``groups`` are the shared sketches, and ``met`` is how many texts the node meets in them.
     """
-    rows = sketches.select("node", F.explode(F.slice("sketches", 1, FIRST_SKETCHES)).alias("group"))
-    sizes = rows.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = saved(rows.join(sizes, "group"), "shared")
-    met = saved(shared.groupBy("node").agg(F.sum("size").alias("met")), "met")
-    most = shared.join(met, "node").groupBy("group").agg(F.max(F.struct("met", "node")).alias("most"))
-    partners = shared.join(most, "group").groupBy("node").agg(F.max("most")["node"].alias("partner"))
-    return saved(partners.join(met, "node"), "partners")
+    size = F.count(F.lit(1)).over(Window.partitionBy("group"))
+    rows = sketches.select("node", F.explode("sketches").alias("group")).withColumn("size", size).where("size > 1")
+    return saved(rows.groupBy("node").agg(F.sum("size").alias("met"), F.collect_list("group").alias("groups")), "shared")
 
 
-def class_groups(sketches: DataFrame, met: DataFrame, classes: DataFrame) -> DataFrame:
-    """Groups of texts that agree in a sketch but lie in two or more classes: (group, node, met, class).
+def first_partners(shared: DataFrame) -> DataFrame:
+    """One pair (a, b) for each text of ``shared_groups``, with the text that is most likely its original.
 
-    Each class is there with one text, the one that meets the most others. So a class counts once in a group, however many copies it has.
+    In each group this is the text that meets the most others, as an original
+    meets all its copies; of these, the one found in most groups.
     """
-    rows = with_classes(sketches.join(met, "node", "left").fillna(0, "met"), classes, "node", "class")
-    one = (rows.select("class", "met", "node", F.explode("sketches").alias("group"))
-           .groupBy("group", "class").agg(F.max(F.struct("met", "node")).alias("member")))
-    mixed = one.groupBy("group").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    return saved(one.join(mixed, "group", "left_semi").select("group", "member.node", "member.met", "class"), "groups")
+    most = F.max(F.struct("met", "node")).over(Window.partitionBy("group"))["node"]
+    rows = shared.select("node", "met", F.explode("groups").alias("group")).select("node", most.alias("partner"))
+    partners = rows.where("node <> partner").groupBy("node").agg(F.mode("partner").alias("partner"))
+    return saved(partners.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct(), "partners")
 
 
 def with_classes(rows: DataFrame, classes: DataFrame, node: str, out: str) -> DataFrame:
@@ -174,62 +179,99 @@ def joined_classes(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> Da
     return saved(known.union(joined.join(classes, "node", "left_anti")), "classes")
 
 
-def apart_pairs(groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts that share one of the ``groups`` but not a class.
+def likely_pairs(nodes: np.ndarray, classes: np.ndarray, words: np.ndarray, over: np.ndarray, bags: np.ndarray,
+                 every: bool) -> list[np.ndarray]:
+    """Pairs of texts in two classes that can be near copies by their words: arrays (a, b, class_a, class_b, share).
 
-    Small groups pair all their texts. In a large one every text meets two
-    partners: the text that meets the most others, as an original meets all its
-    copies, and the one that meets the fewest. The other texts are then split by
-    one more sketch, in which near copies mostly agree and texts that only quote
-    the same passage do not, until groups are small or of one class. So the
-    number of pairs grows with the number of texts and not with a group's square.
+    Texts are ordered by class. ``share`` is never less than the aligned share,
+    so no near copy is left out. Unless ``every`` pair is wanted, any two
+    classes give the pair with the greatest share.
     """
-    rest, found = groups.withColumn("at", F.pmod("group", F.lit(SKETCHES)).cast("int")), []
-    text = F.struct("met", "node", "class")
-    step = F.array(*map(F.lit, STEPS))[F.col("at") % len(STEPS)]
-    for turn in range(1, SKETCHES):
-        mixed = rest.groupBy("group").agg(F.count(F.lit(1)).alias("size"), F.max(text).alias("most"), F.min(text).alias("fewest"),
-                                          F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
-        members = saved(rest.join(mixed.drop("low", "high"), "group"), "members")
-        if members.isEmpty():
+    found, ends = [], np.searchsorted(classes, classes, "right")
+    for i, end in enumerate(ends):
+        if end == len(nodes):
             break
-        small, large = members.where(F.col("size") <= WHOLE_GROUP), members.where(F.col("size") > WHOLE_GROUP)
-        others = small.select("group", F.struct("met", "node", "class").alias("partner"))
-        met = (small.join(others, "group").select("node", "class", "partner")
-               .union(large.select("node", "class", F.explode(F.array("most", "fewest")))))
-        found.append(met.where("class <> partner.class").select(F.least("node", "partner.node").alias("a"),
-                                                                F.greatest("node", "partner.node").alias("b")))
-        further = F.col("sketches")[(F.col("at") + turn * step) % SKETCHES]
-        rest = (large.where("node <> most.node and node <> fewest.node").join(sketches, "node")
-                .select(F.xxhash64("group", further).alias("group"), "node", "at", "met", "class"))
-    empty = groups.select(F.col("node").alias("a"), F.col("node").alias("b")).limit(0)
-    return saved(reduce(DataFrame.union, found, empty).distinct(), "candidates")
-
-
-def texts_of(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each text of ``rows`` (node, text) that is among the ``nodes``, once."""
-    wanted = saved(nodes.select("node").distinct(), "wanted")
-    return saved(rows.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
+        common = np.minimum(bags[i], bags[end:]).sum(1, dtype=np.int64) + np.minimum(over[i], over[end:])
+        share = common / np.maximum(words[i], words[end:])
+        hit = np.flatnonzero(share >= LEAST_ALIGNED)
+        if len(hit):
+            found.append((np.full(len(hit), i), hit + end, share[hit]))
+    if not found:
+        return []
+    a, b, share = map(np.concatenate, zip(*found))
+    if not every:
+        order = np.lexsort((-share, classes[b], classes[a]))
+        a, b, share = a[order], b[order], share[order]
+        first = np.r_[True, (classes[a][1:] != classes[a][:-1]) | (classes[b][1:] != classes[b][:-1])]
+        a, b, share = a[first], b[first], share[first]
+    return [nodes[a], nodes[b], classes[a], classes[b], share]
+
+
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows with the same ``cell``, which follow each other."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([held, rows]) if held else rows
+        cell = rows["cell"].to_numpy()
+        starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]][:len(cell)]).tolist()
+        for start, end in zip(starts, starts[1:]):
+            yield rows.slice(start, end - start)
+        held = rows.slice(starts[-1]) if starts else None
+    if held:
+        yield held
+
+
+def apart_pairs(shared: DataFrame, classes: DataFrame, bags: DataFrame, every: bool) -> DataFrame:
+    """Pairs (a, b) of texts that share a sketch but not a class, and have enough words in common.
+
+    Groups of one class are left out. All texts of the others meet, in cells of
+    bounded size: a large group is dealt into parts, and each two parts make a
+    cell. Cells hold counts of words, not texts, and return likely pairs only.
+    Unless ``every`` pair is wanted, two classes are paired once.
+    """
+    group = Window.partitionBy("group")
+    rows = with_classes(shared.select("node", "groups"), classes, "node", "class").select("node", "class", F.explode("groups").alias("group"))
+    mixed = rows.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"),
+                        F.ceil(F.count(F.lit(1)).over(group) / CELL_PART).cast("int").alias("parts")).where("low <> high")
+    members = mixed.groupBy("node", "class").agg(F.collect_list(F.struct("group", "parts")).alias("groups")).join(bags, "node")
+    part, parts = F.pmod(F.xxhash64("node"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    cells = (members.select("node", "class", "bag", F.inline("groups")).withColumn("part", part)
+             .withColumn("other", F.explode(parts)).where("part <> other or parts = 1")
+             .select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "node", "class", "bag.*")
+             .repartition("cell").sortWithinPartitions("cell", "class"))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS)
+            found = likely_pairs(*[cell[name].to_numpy() for name in ("node", "class", "words", "over")], counts, every)
+            if found:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["a", "b", "class_a", "class_b", "share"])
+
+    pairs = cells.mapInArrow(likely, "a long, b long, class_a long, class_b long, share double")
+    if every:
+        return saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
+    best = pairs.groupBy("class_a", "class_b").agg(F.max(F.struct("share", "a", "b")).alias("pair"))
+    return saved(best.select("pair.a", "pair.b"), "candidates")
 
 
 def copy_classes(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     """Classes (node, class) of the near copies among ``rows`` (node, text).
 
-    Texts are aligned in three turns, so that most pairs are in one class before
-    their turn comes: each text with its partner by the first sketches, then one
-    pair of any two classes that share a group by any sketch, then all other pairs.
+    Two texts are linked if they share a sketch and are near copies, and every
+    such link counts. They are found in three turns, so that most pairs are in one class
+    before their turn comes: each text with its likely original, then the most
+    alike texts of any two classes that share a group, then all other pairs.
     """
-    partners = first_partners(sketches)
-    first = (partners.where("node <> partner")
-             .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct())
-    classes = joined_classes(first, texts_of(rows, partners), rows.sparkSession.createDataFrame([], "node long, class long"))
-    groups = class_groups(sketches, partners.select("node", "met"), classes)
-    texts, pairs = texts_of(rows, groups), apart_pairs(groups, sketches)
-    named = with_classes(with_classes(pairs, classes, "a", "class_a"), classes, "b", "class_b")
-    one = saved(named.groupBy(F.least("class_a", "class_b"), F.greatest("class_a", "class_b"))
-                .agg(F.min(F.struct("a", "b")).alias("pair")).select("pair.*"), "first")
-    classes = joined_classes(one, texts, classes)
-    return joined_classes(pairs.join(one, ["a", "b"], "left_anti"), texts, classes)
+    shared = shared_groups(sketches)
+    texts = saved(rows.join(shared.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+                  .withColumn("bag", _bags("text")), "texts")
+    bags, texts = texts.select("node", "bag"), texts.select("node", "text")
+    classes = rows.sparkSession.createDataFrame([], "node long, class long")
+    classes = joined_classes(first_partners(shared), texts, classes)
+    for every in (False, True):
+        classes = joined_classes(apart_pairs(shared, classes, bags, every), texts, classes)
+    return classes
 
 
 def row_classes(rows: DataFrame) -> DataFrame:
