@@ -36,8 +36,10 @@ SEEDS = np.random.default_rng(5).integers(0, 1 << 64, SKETCHES, dtype=np.uint64)
 CELLS = 1 << 20
 # Buckets that words are counted in, to tell texts apart that cannot be near copies.
 BUCKETS = 256
-# Texts in one part of a large group; two parts are compared at a time.
-CELL_PART = 1024
+# Texts and letters in one part of a large group; two parts are compared at a time.
+CELL_PART, CELL_LETTERS = 1024, 4_000_000
+# The lowest bits of a sketch say which one of a text's sketches it is.
+PLACES = np.uint64(64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -76,7 +78,8 @@ def order_sketches(text: str) -> np.ndarray:
         second = ranks.argmin(1)
         early, late = np.minimum(first, second), np.maximum(first, second)
         found.append(_mixed(_mixed(shingles[early] + seeds[:, 0]) + shingles[late]))
-    return np.concatenate(found)
+    sketches = np.concatenate(found)
+    return sketches - sketches % PLACES + np.arange(SKETCHES, dtype=np.uint64)
 
 
 def aligned_share(a: list[int], b: list[int], least: float = LEAST_ALIGNED) -> float:
@@ -163,15 +166,14 @@ def with_classes(rows: DataFrame, classes: DataFrame, node: str, out: str) -> Da
             .withColumn(out, F.coalesce(out, node)))
 
 
-def joined_classes(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """``classes`` after the ``pairs`` (a, b) that lie in two classes are aligned.
+def aligned_links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that are near copies."""
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return saved(both.where(_aligned("text_a", "text_b") > 0).select("a", "b"), "links")
 
-    Only links between whole classes are followed, so that what is joined already is not gone through again.
-    """
-    apart = with_classes(with_classes(pairs, classes, "a", "class_a"), classes, "b", "class_b").where("class_a <> class_b")
-    aligned = (saved(apart, "apart").join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-               .where(_aligned("text_a", "text_b") > 0))
-    links = saved(aligned.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")).distinct(), "links")
+
+def joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` after those that the ``links`` (a, b) name are joined."""
     if links.isEmpty():
         return classes
     joined = linked_classes(links)
@@ -179,32 +181,59 @@ def joined_classes(pairs: DataFrame, texts: DataFrame, classes: DataFrame) -> Da
     return saved(known.union(joined.join(classes, "node", "left_anti")), "classes")
 
 
-def likely_pairs(nodes: np.ndarray, classes: np.ndarray, words: np.ndarray, over: np.ndarray, bags: np.ndarray,
-                 every: bool) -> list[np.ndarray]:
-    """Pairs of texts in two classes that can be near copies by their words: arrays (a, b, class_a, class_b, share).
+def meeting_places(own: np.ndarray, others: np.ndarray, turns: np.ndarray) -> np.ndarray:
+    """For a text and each of ``others``, the one shared sketch by which they are compared; -1 without any.
+
+    Rows hold a text's sketches by their places, 0 where it has none to share.
+    ``turns`` spread the pairs evenly over the sketches that they share.
+    """
+    steps = (np.arange(int(PLACES), dtype=np.uint8) - turns[:, None].astype(np.uint8)) % np.uint8(PLACES)
+    steps[(own != others) | (own == 0)] = 255
+    first = steps.argmin(1)
+    return np.where(steps[np.arange(len(steps)), first] < 255, first, -1)
+
+
+def cell_links(cell: pa.Table) -> list[tuple[int, int]]:
+    """Links (a, b) that join the classes of a cell's texts, as far as near copies in it do.
 
-    Texts are ordered by class. ``share`` is never less than the aligned share,
-    so no near copy is left out. Unless ``every`` pair is wanted, any two
-    classes give the pair with the greatest share.
+    A pair is aligned only if both texts have enough words in common, if this
+    cell is the one where they are compared, and if no link has joined their
+    classes yet. So there are fewer links than classes, however many texts are alike.
     """
-    found, ends = [], np.searchsorted(classes, classes, "right")
-    for i, end in enumerate(ends):
+    nodes, classes, words, over, group, part, home = (
+        cell[name].to_numpy() for name in ("node", "class", "words", "over", "group", "part", "home"))
+    bags = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS)
+    groups = cell["groups"].combine_chunks()
+    flat, row = groups.flatten().to_numpy().view(np.uint64), np.repeat(np.arange(len(nodes)), groups.value_lengths().to_numpy())
+    sketches = np.zeros((len(nodes), int(PLACES)), np.uint64)
+    sketches[row, flat % PLACES] = flat
+    place, turn = group.view(np.uint64) % PLACES, _mixed(nodes.view(np.uint64))
+    joined, links, lists = {}, [], {}
+
+    def root(number: int) -> int:
+        while number in joined:
+            number = joined[number]
+        return number
+
+    def words_at(i: int) -> list[int]:
+        if i not in lists:
+            lists[i] = words_of(cell["text"][i].as_py())
+        return lists[i]
+
+    for i, end in enumerate(np.searchsorted(classes, classes, "right")):
         if end == len(nodes):
             break
         common = np.minimum(bags[i], bags[end:]).sum(1, dtype=np.int64) + np.minimum(over[i], over[end:])
         share = common / np.maximum(words[i], words[end:])
-        hit = np.flatnonzero(share >= LEAST_ALIGNED)
-        if len(hit):
-            found.append((np.full(len(hit), i), hit + end, share[hit]))
-    if not found:
-        return []
-    a, b, share = map(np.concatenate, zip(*found))
-    if not every:
-        order = np.lexsort((-share, classes[b], classes[a]))
-        a, b, share = a[order], b[order], share[order]
-        first = np.r_[True, (classes[a][1:] != classes[a][:-1]) | (classes[b][1:] != classes[b][:-1])]
-        a, b, share = a[first], b[first], share[first]
-    return [nodes[a], nodes[b], classes[a], classes[b], share]
+        hit = np.flatnonzero((share >= LEAST_ALIGNED) & ((part[i] != part[end:]) | home[i]))
+        hit = hit[np.argsort(-share[hit], kind="stable")] + end
+        hit = hit[meeting_places(sketches[i], sketches[hit], (turn[i] + turn[hit]) >> np.uint64(58)) == place[i]]
+        for j in hit.tolist():
+            a, b = root(int(classes[i])), root(int(classes[j]))
+            if a != b and aligned_share(words_at(i), words_at(j)):
+                joined[b] = a
+                links.append((int(classes[i]), int(classes[j])))
+    return links
 
 
 def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -222,56 +251,51 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def apart_pairs(shared: DataFrame, classes: DataFrame, bags: DataFrame, every: bool) -> DataFrame:
-    """Pairs (a, b) of texts that share a sketch but not a class, and have enough words in common.
+def group_links(shared: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between classes with near copies that share a sketch.
 
     Groups of one class are left out. All texts of the others meet, in cells of
     bounded size: a large group is dealt into parts, and each two parts make a
-    cell. Cells hold counts of words, not texts, and return likely pairs only.
-    Unless ``every`` pair is wanted, two classes are paired once.
+    cell. A cell has the texts and aligns them itself, and returns links only.
     """
     group = Window.partitionBy("group")
-    rows = with_classes(shared.select("node", "groups"), classes, "node", "class").select("node", "class", F.explode("groups").alias("group"))
-    mixed = rows.select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"),
-                        F.ceil(F.count(F.lit(1)).over(group) / CELL_PART).cast("int").alias("parts")).where("low <> high")
-    members = mixed.groupBy("node", "class").agg(F.collect_list(F.struct("group", "parts")).alias("groups")).join(bags, "node")
-    part, parts = F.pmod(F.xxhash64("node"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
-    cells = (members.select("node", "class", "bag", F.inline("groups")).withColumn("part", part)
-             .withColumn("other", F.explode(parts)).where("part <> other or parts = 1")
-             .select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("cell"), "node", "class", "bag.*")
+    sized = with_classes(shared.join(texts.select("node", "letters"), "node"), classes, "node", "class")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)).over(group) / CELL_PART, F.sum("letters").over(group) / CELL_LETTERS))
+    mixed = (sized.select("node", "class", "letters", F.explode("groups").alias("group"))
+             .select("*", F.min("class").over(group).alias("low"), F.max("class").over(group).alias("high"),
+                     F.greatest(parts, F.lit(1)).cast("int").alias("parts")).where("low <> high"))
+    members = mixed.groupBy("node", "class").agg(F.collect_list(F.struct("group", "parts")).alias("met")).join(texts, "node")
+    part, others = F.pmod(F.xxhash64("node"), "parts").cast("int"), F.sequence(F.lit(0), F.col("parts") - 1)
+    # Texts of one part meet in every cell of that part, and are compared in one, their home.
+    home = (F.col("parts") == 1) | (F.col("other") == (F.col("part") + 1) % F.col("parts"))
+    cells = (members.select("node", "class", "text", "bag", F.col("met.group").alias("groups"), F.inline("met"))
+             .withColumn("part", part).withColumn("other", F.explode(others)).where("part <> other or parts = 1")
+             .select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("cell"),
+                     "node", "class", "group", "part", home.alias("home"), "groups", "bag.*", "text")
              .repartition("cell").sortWithinPartitions("cell", "class"))
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in _cells(batches):
-            counts = np.frombuffer(b"".join(cell["counts"].to_pylist()), np.uint8).reshape(-1, BUCKETS)
-            found = likely_pairs(*[cell[name].to_numpy() for name in ("node", "class", "words", "over")], counts, every)
-            if found:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["a", "b", "class_a", "class_b", "share"])
+            links = cell_links(cell)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*links)], ["a", "b"])
 
-    pairs = cells.mapInArrow(likely, "a long, b long, class_a long, class_b long, share double")
-    if every:
-        return saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-    best = pairs.groupBy("class_a", "class_b").agg(F.max(F.struct("share", "a", "b")).alias("pair"))
-    return saved(best.select("pair.a", "pair.b"), "candidates")
+    return saved(cells.mapInArrow(linked, "a long, b long").distinct(), "links")
 
 
 def copy_classes(rows: DataFrame, sketches: DataFrame) -> DataFrame:
     """Classes (node, class) of the near copies among ``rows`` (node, text).
 
     Two texts are linked if they share a sketch and are near copies, and every
-    such link counts. They are found in three turns, so that most pairs are in one class
-    before their turn comes: each text with its likely original, then the most
-    alike texts of any two classes that share a group, then all other pairs.
+    such link counts. Each text is first aligned with its likely original, so
+    that most are in one class before all texts of a group meet.
     """
     shared = shared_groups(sketches)
     texts = saved(rows.join(shared.select("node"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
-                  .withColumn("bag", _bags("text")), "texts")
-    bags, texts = texts.select("node", "bag"), texts.select("node", "text")
-    classes = rows.sparkSession.createDataFrame([], "node long, class long")
-    classes = joined_classes(first_partners(shared), texts, classes)
-    for every in (False, True):
-        classes = joined_classes(apart_pairs(shared, classes, bags, every), texts, classes)
-    return classes
+                  .withColumn("letters", F.length("text")).withColumn("bag", _bags("text")), "texts")
+    alone = rows.sparkSession.createDataFrame([], "node long, class long")
+    classes = joined_classes(alone, aligned_links(first_partners(shared), texts.select("node", "text")))
+    return joined_classes(classes, group_links(shared.select("node", "groups"), classes, texts))
 
 
 def row_classes(rows: DataFrame) -> DataFrame:
