@@ -1,14 +1,14 @@
 """Byte-pair encoding and decoding with the vocabulary file of a word-end tokenizer.
 
-Every distinct chunk between white space is encoded once per worker and then
-looked up, so the cost follows the vocabulary of the corpus more than its size.
+Texts are split into words with array operations. Every distinct word is encoded
+once per worker and then looked up, so the cost follows the vocabulary of the
+corpus more than its size.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
 import unicodedata
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -25,13 +25,15 @@ from salesloom.llm.common import bound_batches, text_or_empty
 from salesloom.session import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Chunks and letters kept per worker; beyond either, a worker starts to collect them anew.
-KEPT_CHUNKS, KEPT_LETTERS = 500_000, 16_000_000
+# Words and bytes of them kept per worker; beyond either, a worker starts to collect them anew.
+KEPT_WORDS, KEPT_LETTERS = 500_000, 16_000_000
 # Letters of text that are encoded at once.
-PART_LETTERS = 2_000_000
+PART_LETTERS = 4_000_000
 # Widths of the arrays that short words are merged in; longer words are merged through a heap.
 WIDTHS = (8, 16, 32, 64)
 NO_RANK = np.iinfo(np.int32).max
+# Kinds of signs.
+GAP, LETTER, NUMBER, SIGN = range(4)
 
 
 def byte_letters() -> dict[int, str]:
@@ -132,11 +134,21 @@ def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
+def kinds_of_signs() -> np.ndarray:
+    """For every code point whether it is a letter, a number, white space (``GAP``) or another sign."""
+    every = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(every), GAP, np.uint8)
+    for kind, signs in (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SIGN, r"[^\s\p{L}\p{N}]+"):
+        for run in regex.finditer(signs, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
 class Vocabulary:
-    """Token ids of chunks of normalised text, as they stand between white space.
+    """Token ids of the words of normalised text.
 
-    All ids lie in one array. ``places`` maps a chunk (or the id of a special
-    token) to its number, and ``bounds`` says where that chunk's ids begin and end.
+    All ids lie in one array. ``places`` maps a word in UTF-8 to its number,
+    and ``bounds`` says where that word's ids begin and end.
     """
 
     def __init__(self, spec: dict) -> None:
@@ -145,74 +157,96 @@ class Vocabulary:
         pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self.ranks = {tuple(p): i for i, p in enumerate(pairs)}
         self.merges = Merges(self.ids, self.ranks, self.suffix)
-        self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.special_split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.letters = byte_letters()
+        # Special tokens become surrogates, which no text holds; each is a word by itself, as a number is.
+        self.special = {t["content"]: chr(0xD800 + i) for i, t in enumerate(spec["added_tokens"])}
+        self.special_ids = np.array([t["id"] for t in spec["added_tokens"]], np.int32)
+        self.kinds = kinds_of_signs()
+        self.kinds[0xD800:0xD800 + len(self.special)] = NUMBER
         self.forget()
 
     def forget(self) -> None:
         """Start again with the special tokens only."""
-        special = sorted(self.special.values())
-        self.places: dict[str | int, int] = {token: i for i, token in enumerate(special)}
-        self.pool, self.bounds, self.held = np.array(special, np.int32), np.arange(len(special) + 1), 0
-
-    def words_of(self, chunk: str) -> list[str]:
-        """The words that are merged by themselves; most chunks are one word with at most one sign behind it."""
-        if chunk.isalpha():
-            return [chunk]
-        if chunk[-1:] in ".,:;!?" and chunk[:-1].isalpha():
-            return [chunk[:-1], chunk[-1]]
-        return self.words.findall(chunk)
-
-    def long_word(self, word: str) -> list[int]:
-        spelled = "".join(self.letters[b] for b in word.encode())
+        self.places = {mark.encode("utf-8", "surrogatepass"): i for i, mark in enumerate(self.special.values())}
+        self.pool, self.bounds, self.held = self.special_ids, np.arange(len(self.special) + 1), 0
+
+    def normal(self, text: str) -> str:
+        for token, mark in self.special.items():
+            text = text.replace(token, mark)
+        if text.isascii():
+            return text.lower()
+        # A capital sigma has one small form here, also at the end of a word.
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+
+    def words_of(self, text: str) -> tuple[pa.Array, np.ndarray]:
+        """All words of a normalised text in UTF-8, and where they start.
+
+        A word is a run of letters, one number, a run of other signs, or an ending such as 's.
+        """
+        text += "\n\n\n"  # room to look ahead
+        letters = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        codes = letters if text.isascii() else np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = self.kinds[codes]
+        starts = kinds == NUMBER
+        starts[0] |= kinds[0] != GAP
+        starts[1:] |= kinds[1:] != kinds[:-1]
+        at = np.flatnonzero(starts & (codes == ord("'")))
+        first, second = codes[at + 1], codes[at + 2]
+        size = np.isin(first, [ord(c) for c in "stmd"]) + 2 * np.any(
+            [(first == ord(a)) & (second == ord(b)) for a, b in ("re", "ve", "ll")], axis=0)
+        at, size = at[size > 0], size[size > 0]
+        starts[at + 1], starts[at + 1 + size] = False, True
+        kept = kinds != GAP
+        starts &= kept
+        if len(codes) == len(letters):
+            ends = np.cumsum(kept, dtype=np.int32)
+            before, letters = ends[starts] - 1, letters[kept]
+        else:
+            widths = 1 + (codes > 0x7F).view(np.uint8) + (codes > 0x7FF) + (codes > 0xFFFF)
+            ends = np.cumsum(widths * kept, dtype=np.int32)
+            before, letters = ends[starts] - widths[starts], letters[np.repeat(kept, widths)]
+        bounds = np.append(before, ends[-1]).astype(np.int32)
+        words = pa.Array.from_buffers(pa.binary(), len(before), [None, pa.py_buffer(bounds), pa.py_buffer(letters)])
+        return words, np.flatnonzero(starts)
+
+    def long_word(self, word: bytes) -> list[int]:
+        spelled = "".join(self.letters[b] for b in word)
         bounds = [*range(len(spelled)), len(spelled) + len(self.suffix)]
         return [self.ids[part] for part in merge_by_heap(spelled + self.suffix, bounds, self.ranks)]
 
-    def add(self, chunks: list[str], ids: np.ndarray, sizes: np.ndarray) -> None:
-        self.places.update(zip(chunks, range(len(self.places), len(self.places) + len(chunks))))
+    def add(self, words: list[bytes], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words))))
         self.pool = np.concatenate([self.pool, ids], dtype=np.int32)
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.held += sum(map(len, chunks))
+        self.held += sum(map(len, words))
 
-    def learn(self, chunks: set[str]) -> None:
-        """Encode new chunks, all at once. Every word counts as a chunk too."""
-        split = {chunk: self.words_of(chunk) for chunk in chunks}
-        words = [w for w in set(chain.from_iterable(split.values())) if w not in self.places]
-        width = np.searchsorted(WIDTHS, np.fromiter((len(w.encode()) for w in words), np.int64, len(words)))
+    def learn(self, words: list[bytes]) -> None:
+        """Encode new words, all of about one length at once."""
+        width = np.searchsorted(WIDTHS, np.fromiter(map(len, words), np.int64, len(words)))
         for number in np.unique(width).tolist():
-            own = [words[i] for i in np.flatnonzero(width == number)]
+            own = [words[i] for i in np.flatnonzero(width == number).tolist()]
             if number < len(WIDTHS):
-                self.add(own, *self.merges.merge([w.encode() for w in own], WIDTHS[number]))
+                self.add(own, *self.merges.merge(own, WIDTHS[number]))
             else:
                 found = [self.long_word(w) for w in own]
                 self.add(own, np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64))
-        joined = [chunk for chunk in split if chunk not in self.places]
-        parts = np.fromiter((self.places[w] for chunk in joined for w in split[chunk]), np.int64)
-        sizes = self.bounds[parts + 1] - self.bounds[parts]
-        ends = np.cumsum(np.fromiter((len(split[chunk]) for chunk in joined), np.int64, len(joined)))
-        self.add(joined, self.pool[spans(self.bounds[parts], sizes)], np.diff(np.r_[0, np.cumsum(sizes)][np.r_[0, ends]]))
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and sizes of all chunks' ids in the pool, and the number of ids up to each text's end."""
-        chunks: list[str | int] = []
-        ends = [0]
-        for text in texts:
-            if self.special and "<" in text:  # strings of special tokens count as those tokens
-                for piece in self.special_split.split(text):
-                    chunks.extend((self.special[piece],) if piece in self.special else chunks_of(piece))
-            else:
-                chunks.extend(chunks_of(text))
-            ends.append(len(chunks))
-        if len(self.places) > KEPT_CHUNKS or self.held > KEPT_LETTERS:
+        """Starts and sizes of all words' ids in the pool, and the number of ids up to each text's end."""
+        if len(self.places) > KEPT_WORDS or self.held > KEPT_LETTERS:
             self.forget()
-        at = np.fromiter(map(self.places.get, chunks, repeat(-1)), np.int64, len(chunks))
+        texts = [self.normal(text) for text in texts]
+        words, places = self.words_of("\n".join(texts))
+        found = words.dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        at = np.fromiter(map(self.places.get, distinct, repeat(-1)), np.int64, len(distinct))
         new = np.flatnonzero(at < 0).tolist()
-        self.learn({chunks[i] for i in new})
-        at[new] = [self.places[chunks[i]] for i in new]
+        self.learn([distinct[i] for i in new])
+        at[new] = [self.places[distinct[i]] for i in new]
+        at = at[found.indices.to_numpy()]
         starts = self.bounds[at]
         sizes = self.bounds[at + 1] - starts
+        ends = np.searchsorted(places, np.cumsum([0, *(len(text) + 1 for text in texts)]))
         return starts, sizes, np.r_[0, np.cumsum(sizes)][ends]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -221,17 +255,6 @@ class Vocabulary:
         return self.pool[spans(starts, sizes)], ends
 
 
-def chunks_of(text: str) -> list[str]:
-    """Normalised text, split at white space."""
-    if text.isascii():
-        text = text.lower()
-    else:  # a capital sigma has one small form here, also at the end of a word
-        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-    if re.search(r"[\x1c-\x1f]", text):  # white space to str.split, but not to the tokenizer
-        return re.split(r"(?:(?![\x1c-\x1f])\s)+", text)
-    return text.split()
-
-
 def text_parts(texts: pa.Array) -> Iterator[list[str]]:
     """The texts in lists of about ``PART_LETTERS`` letters, which bounds what is held as Python objects."""
     part, letters = [], 0
