op4_identify_documents: let each dictionary compress many texts in turn

Symptom: telling the language of 0.51 GB of texts took 590 CPU seconds a GB, 560 of them in Python.
Evidence: nearly all of it is compression, and every text went through all 16 dictionaries before the next text came, so their tables kept pushing each other out of the processor's cache.
Fix: one dictionary now compresses 128 pieces of text before the next one takes them; sizes, languages and scores are the same, and a long text's pieces are no longer all held at once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 732 -> 527 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5442 -> 3834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 127 -> 80 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 318 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,7 +7,10 @@ text in that language. The dictionary that makes it smallest names the language.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +29,9 @@ DICTIONARIES = 4
 # Texts are compressed in pieces of this many characters, so that the dictionary
 # and not the text's own beginning explains each piece.
 PIECE_CHARS = 4000
+# Pieces that one dictionary compresses before the next one does: its tables then stay in the
+# processor's cache. More pieces would only take more memory.
+PIECES_AT_ONCE = 128
 # A text is rejected when its best language saves less than this share over the next best.
 LEAST_MARGIN = 0.002
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -72,6 +78,29 @@ def _compressors(texts: list[str]) -> list[zstandard.ZstdCompressor]:
     return own
 
 
+def _pieces(texts: pa.Array) -> Iterator[tuple[int, bytes]]:
+    """The pieces of all texts that have a letter, each with its text's place in ``texts``."""
+    for row, item in enumerate(texts):
+        text = letters_only(item.as_py())
+        if any(map(str.isalpha, text)):
+            for start in range(0, len(text), PIECE_CHARS):
+                yield row, text[start:start + PIECE_CHARS].encode()
+
+
+def compressed_sizes(texts: pa.Array, compressors: list[list[zstandard.ZstdCompressor]]) -> np.ndarray:
+    """Size of every text (row) in every language (column), summed over its dictionaries.
+
+    A text without a letter has size 0 in all languages.
+    """
+    sizes = np.zeros((len(texts), len(compressors)), dtype=np.int64)
+    for pieces in batched(_pieces(texts), PIECES_AT_ONCE):
+        for column, own in enumerate(compressors):
+            for compressor in own:
+                for row, piece in pieces:
+                    sizes[row, column] += len(compressor.compress(piece))
+    return sizes
+
+
 def identify(samples: dict[str, list[str]], text: str | Column = "text") -> Column:
     """Struct (lang, score, accepted) for every whole text.
 
@@ -87,16 +116,13 @@ def identify(samples: dict[str, list[str]], text: str | Column = "text") -> Colu
         if not ready:
             ready.extend(_compressors(samples[lang]) for lang in languages)
         names, scores, accepted = [], [], []
-        for item in texts:
-            text = letters_only(item.as_py())
-            if not ready or not any(map(str.isalpha, text)):
+        for row in compressed_sizes(texts, ready):
+            if not row.any():
                 names.append(UNDETERMINED), scores.append(0.0), accepted.append(False)
                 continue
-            pieces = [text[i:i + PIECE_CHARS].encode() for i in range(0, len(text), PIECE_CHARS)]
-            sizes = [sum(len(c.compress(p)) for c in own for p in pieces) for own in ready]
-            best, *others = sorted(sizes)
+            best, *others = sorted(row.tolist())
             margin = 1 - best / others[0] if others else 1.0
-            names.append(languages[sizes.index(best)])
+            names.append(languages[row.argmin()])
             scores.append(margin)
             accepted.append(margin >= LEAST_MARGIN)
         return pa.StructArray.from_arrays(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +32,43 @@ def test_texts_without_letters_have_no_language(spark, labelled):
     assert found.pop("water of the river") == "en" and set(found.values()) == {language.UNDETERMINED}
 
 
+def test_each_dictionary_takes_many_texts_in_turn():
+    used = []
+
+    class Compressor:
+        def __init__(self, size):
+            self.size = size
+
+        def compress(self, piece):
+            used.append(self.size)
+            return piece[:1] * self.size
+
+    texts = ["word", "", "12", "word", "a " * language.PIECE_CHARS] * 3
+    sizes = language.compressed_sizes(pa.array(texts), [[Compressor(1), Compressor(2)], [Compressor(3), Compressor(4)]])
+    assert sizes.tolist() == [[3, 7], [0, 0], [0, 0], [3, 7], [6, 14]] * 3
+    assert used == sorted(used) and len(used) == 4 * 4 * 3
+
+
+def test_the_language_that_compresses_a_text_best_is_named(spark, labelled):
+    samples = language.language_samples(labelled)
+    long = " ".join(SENTENCES.values()) * 60
+    texts = [*SENTENCES.values(), *SENTENCES.values(), "a", "Zug 12 le", long, long[::-1], None, "", "½ _ 7"] * 20
+    docs = spark.createDataFrame(list(enumerate(texts)), "n long, text string").coalesce(1)
+    found = [r["found"] for r in docs.select("n", language.identify(samples).alias("found")).orderBy("n").collect()]
+    compressors = {lang: language._compressors(samples[lang]) for lang in sorted(samples)}
+
+    def expected(text):
+        text = language.letters_only(text or "")
+        if not any(map(str.isalpha, text)):
+            return language.UNDETERMINED, 0.0, False
+        pieces = [text[i:i + language.PIECE_CHARS].encode() for i in range(0, len(text), language.PIECE_CHARS)]
+        ranks = sorted((sum(len(c.compress(p)) for c in own for p in pieces), lang) for lang, own in compressors.items())
+        margin = 1 - ranks[0][0] / ranks[1][0]
+        return ranks[0][1], margin, margin >= language.LEAST_MARGIN
+
+    assert len(long) > 2 * language.PIECE_CHARS and [tuple(f) for f in found] == [expected(t) for t in texts]
+
+
 def test_stages_keep_columns_of_any_name(spark, labelled):
     docs = labelled.withColumns({c: F.lit("own") for c in ("_found", "found", "doc", "key", "spans", "_doc", "_spans")}) \
         .withColumn("n_chars", F.length("text").cast("long"))
