op4_identify_documents: replace signs one by one instead of by a pattern

Symptom: reducing texts to their letters took about a tenth of the time in which their language is told.
Evidence: the pattern tests every character against three classes, though a text has few different signs; 6,000 texts took 2.1 s of CPU in one process.
Fix: the different signs of a text are found once and each is replaced in the whole text; texts with more than 50 different signs still use the pattern, so the time stays in proportion to the length. The letters kept are the same for every Unicode character.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 732 -> 527 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 5442 -> 3834 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 127 -> 80 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 318 -> 255 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -34,6 +34,8 @@ PIECE_CHARS = 4000
 PIECES_AT_ONCE = 128
 # A text is rejected when its best language saves less than this share over the next best.
 LEAST_MARGIN = 0.002
+# Up to this many different signs are replaced one by one, which takes less time than a pattern.
+MOST_SIGNS = 50
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -61,7 +63,13 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
 
 def letters_only(text: str) -> str:
     """Lower-case letters with one space for anything between: case and signs tell no language."""
-    return NOT_LETTERS.sub(" ", text.lower()).strip()
+    text = text.lower()
+    signs = [char for char in set(text) if char.isdecimal() or not char.isalnum()]
+    if len(signs) > MOST_SIGNS:
+        return NOT_LETTERS.sub(" ", text).strip()
+    for sign in signs:
+        text = text.replace(sign, " ")
+    return " ".join(text.split())
 
 
 def _compressors(texts: list[str]) -> list[zstandard.ZstdCompressor]:

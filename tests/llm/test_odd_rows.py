@@ -32,6 +32,20 @@ def test_texts_without_letters_have_no_language(spark, labelled):
     assert found.pop("water of the river") == "en" and set(found.values()) == {language.UNDETERMINED}
 
 
+def test_letters_are_told_from_signs_as_the_pattern_does(monkeypatch):
+    def by_pattern(text):
+        return language.NOT_LETTERS.sub(" ", text.lower()).strip()
+
+    every = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"a{char}B{char}" for char in every[i:i + 40]) for i in range(0, len(every), 40)]
+    texts += ["", " ", "_1_", "½ a", "İstanbul – ΣΑΣ", "".join(every)]
+    expected = [by_pattern(text) for text in texts]
+    assert [language.letters_only(text) for text in texts] == expected
+    # Only texts with very many different signs need the pattern.
+    monkeypatch.setattr(language, "NOT_LETTERS", None)
+    assert [language.letters_only(text) for text in texts[:-1]] == expected[:-1]
+
+
 def test_each_dictionary_takes_many_texts_in_turn():
     used = []
 
